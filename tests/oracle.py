@@ -1,0 +1,60 @@
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as _dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("raw_posts", "post_payloads", "landing_posts", "delivered_posts", "search_runs")
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def duck_rows(sql: str, data_dir: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rows = con.execute(sql).fetchall()
+    con.close()
+    return [tuple(_norm(x) for x in r) for r in rows]
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def assert_same_bag(df, sql: str, data_dir: str) -> int:
+    got = Counter(spark_rows(df))
+    want = Counter(duck_rows(sql, data_dir))
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    )
+    return sum(got.values())
