@@ -48,11 +48,15 @@ def latest_matches(
     since_id: int | None = None,
     require_created: bool = False,
     explode: bool = True,
+    order: Column | None = None,
+    order_cols: tuple[str, ...] | list[str] = ("fetched_at",),
 ) -> DataFrame:
     """(id, hashtag, *payload) for each post whose latest fetch qualifies, per matched keyword.
 
     ``keywords=None`` matches every hashtag in the text instead of a fixed list.  With
     ``explode=False`` the result keeps one row per post and a ``hashtags`` array column.
+    ``order`` (over ``order_cols``) picks the surviving copy of an id; the default is the
+    latest ``fetched_at``.
     The id bound is applied before the reduction (all fetches of an id share it), so it
     reaches the Parquet scan.
     """
@@ -63,11 +67,11 @@ def latest_matches(
     ok = qualifies(raw, lang, since, require_created)
     pre = raw.select(
         "id",
-        "fetched_at",
+        *order_cols,
         F.when(ok, F.coalesce(tags, F.array().cast("array<string>"))).alias("hashtags"),
         *[F.when(ok, expr).alias(name) for name, expr in payload.items()],
     )
-    latest = latest_by_id(pre, columns=["hashtags", *payload.keys()])
+    latest = latest_by_id(pre, columns=["hashtags", *payload.keys()], order=order)
     kept = latest.filter(F.size("hashtags") > 0)
     if not explode:
         return kept
