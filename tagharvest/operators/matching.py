@@ -50,11 +50,13 @@ def latest_matches(
     explode: bool = True,
     order: Column | None = None,
     order_cols: tuple[str, ...] | list[str] = ("fetched_at",),
+    keep_empty: bool = False,
 ) -> DataFrame:
     """(id, hashtag, *payload) for each post whose latest fetch qualifies, per matched keyword.
 
     ``keywords=None`` matches every hashtag in the text instead of a fixed list.  With
     ``explode=False`` the result keeps one row per post and a ``hashtags`` array column.
+    ``keep_empty`` keeps qualifying posts without any matching hashtag (non-exploded only).
     ``order`` (over ``order_cols``) picks the surviving copy of an id; the default is the
     latest ``fetched_at``.
     The id bound is applied before the reduction (all fetches of an id share it), so it
@@ -72,7 +74,7 @@ def latest_matches(
         *[F.when(ok, expr).alias(name) for name, expr in payload.items()],
     )
     latest = latest_by_id(pre, columns=["hashtags", *payload.keys()], order=order)
-    kept = latest.filter(F.size("hashtags") > 0)
+    kept = latest.filter(F.col("hashtags").isNotNull() if keep_empty else F.size("hashtags") > 0)
     if not explode:
         return kept
     return kept.select("id", F.explode("hashtags").alias("hashtag"), *payload.keys())
