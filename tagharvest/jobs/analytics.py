@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagharvest.jobs import tables
 from tagharvest.jobs.sql_snippets import HASHTAGS, KEYWORDS, LATEST_POSTS, PT_MATCHES, UTC_DATE
-from tagharvest.operators import analytics
+from tagharvest.operators import analytics, history
 
 
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def author_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_profiles(tables.raw_posts(spark, data_dir))
 
 
+def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned author profiles: a new version whenever handle, bio or location changes."""
+    return history.profile_history(tables.raw_posts(spark, data_dir))
+
+
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portuguese posts per pair of health keywords used together."""
     return analytics.keyword_pairs(tables.raw_posts(spark, data_dir))
@@ -135,6 +140,20 @@ SELECT "user".id AS user_id, "user".screen_name AS screen_name, "user".descripti
 FROM raw_posts WHERE "user".id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY "user".id ORDER BY fetched_at DESC, id DESC) = 1
 """
+AUTHOR_PROFILE_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT "user".id AS uid, created_at, id, "user".screen_name AS sn, "user".description AS d, "user".location AS l
+  FROM ({LATEST_POSTS}) WHERE "user".id IS NOT NULL AND created_at IS NOT NULL
+), q AS (
+  SELECT *, lag(sn) OVER w AS psn, lag(d) OVER w AS pd, lag(l) OVER w AS pl, row_number() OVER w AS rn
+  FROM p WINDOW w AS (PARTITION BY uid ORDER BY created_at, id)
+), c AS (
+  SELECT * FROM q WHERE rn = 1 OR psn IS DISTINCT FROM sn OR pd IS DISTINCT FROM d OR pl IS DISTINCT FROM l
+)
+SELECT uid AS user_id, CAST(row_number() OVER w AS INT) AS version, sn AS screen_name, d AS description,
+       l AS location, created_at AS valid_from, lead(created_at) OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY uid ORDER BY created_at, id)
+"""
 HASHTAG_COOCCURRENCE_SQL = f"""
 WITH p AS (
   SELECT id, unnest(list_intersect(list_distinct({HASHTAGS}), {KEYWORDS})) AS k

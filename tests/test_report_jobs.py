@@ -13,6 +13,7 @@ CASES = [
     (analytics.hashtag_rolling_7day, analytics.HASHTAG_ROLLING_7DAY_SQL),
     (analytics.top_authors_per_hashtag, analytics.TOP_AUTHORS_PER_HASHTAG_SQL),
     (analytics.author_latest_profile, analytics.AUTHOR_LATEST_PROFILE_SQL),
+    (analytics.author_profile_history, analytics.AUTHOR_PROFILE_HISTORY_SQL),
     (analytics.hashtag_cooccurrence, analytics.HASHTAG_COOCCURRENCE_SQL),
     (analytics.all_hashtag_counts_monthly, analytics.ALL_HASHTAG_COUNTS_MONTHLY_SQL),
     (analytics.top_hashtags_monthly, analytics.TOP_HASHTAGS_MONTHLY_SQL),
@@ -42,3 +43,16 @@ def test_matches_reference(spark, mid_dir, job, sql):
 def test_matches_reference_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_bag(job(spark, odd), sql, odd)
+
+
+def test_profile_history_does_not_depend_on_bucket_size(spark, mid_dir):
+    from collections import Counter
+
+    from tagharvest.jobs import tables
+    from tagharvest.operators.history import profile_history
+    from tests.oracle import spark_rows
+
+    raw = tables.raw_posts(spark, mid_dir)
+    by_hour = Counter(spark_rows(profile_history(raw, bucket_seconds=3600)))
+    assert by_hour == Counter(spark_rows(profile_history(raw, bucket_seconds=60)))
+    assert by_hour == Counter(spark_rows(profile_history(raw, bucket_seconds=86400 * 400)))
