@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagharvest.jobs import tables
 from tagharvest.jobs.sql_snippets import HASHTAGS, KEYWORDS, LATEST_POSTS, PT_MATCHES, UTC_DATE
-from tagharvest.operators import analytics, history
+from tagharvest.operators import analytics, history, language
 
 
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,11 @@ def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.mention_counts(tables.raw_posts(spark, data_dir))
 
 
+def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every post, learned from the posts the source labelled."""
+    return language.detect_language(tables.raw_posts(spark, data_dir))
+
+
 def next_since_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest matched Portuguese post id per keyword, for the next incremental search."""
     return analytics.next_since_ids(tables.raw_posts(spark, data_dir))
