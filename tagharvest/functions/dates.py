@@ -36,7 +36,7 @@ def utc_midnight(day: _dt.date | str, dtype: DataType | None = None) -> Column:
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     if isinstance(dtype, TimestampNTZType):
-        return F.lit(_dt.datetime(day.year, day.month, day.day))
+        return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
     return F.lit(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc))
 
 

@@ -35,7 +35,7 @@ def deliver_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_posts_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append-mode delivery (the original behaviour) over the existing delivery."""
+    """Append-mode delivery (all of landing appended again) over the existing delivery."""
     delivery, name = _publish_existing_delivery(spark, data_dir)
     plan.deliver_posts(spark, tables.table_path(data_dir, "landing_posts"), delivery, "append", table=name.split(".")[1], database=DATABASE)
     return catalog.read_table(spark, name)

@@ -12,8 +12,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that Spark reads as fewer splits than there are cores.
+
+    A table stored as one large row group is scanned by a single task, and all row-level
+    work before the first shuffle (hashtag regexes, JSON parsing) would run in it.  Large
+    inputs already have many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.read_posts(spark, table_path(data_dir, "raw_posts"))
+    return spread(storage.read_posts(spark, table_path(data_dir, "raw_posts")))
 
 
 def landing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +38,7 @@ def delivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "post_payloads")).select("archive_file", "line_no", "payload")
+    return spread(spark.read.parquet(table_path(data_dir, "post_payloads")).select("archive_file", "line_no", "payload"))
 
 
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _stored_schema(schema: StructType) -> StructType:
 def create_table(posts: DataFrame, target: str, buckets: int = 64) -> None:
     """Write the initial table: one row per id, its latest fetch."""
     latest = latest_by_id(posts).select(*posts.columns)
-    _bucketed(latest, buckets).write.partitionBy(BUCKET).mode("errorifexists").parquet(target)
+    _bucketed(latest, buckets).hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(target)
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType = schemas.RAW_POST) -> DataFrame:
@@ -52,7 +52,7 @@ def merge_by_id(
     touched = incoming.select(BUCKET).distinct()
     kept = current.join(touched, BUCKET, "left_semi").join(incoming.select("id"), "id", "left_anti")
     merged = kept.select(*incoming.columns).unionByName(incoming)
-    merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(staging)
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(staging)
     (
         spark.read.schema(_stored_schema(schema))
         .parquet(staging)

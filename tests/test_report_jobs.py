@@ -35,12 +35,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, mid_dir, job, sql):
+def test_matches_reference_sql(spark, mid_dir, job, sql):
     assert assert_same_bag(job(spark, mid_dir), sql, mid_dir) > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_on_odd_rows(spark, data_root, job, sql):
+def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_bag(job(spark, odd), sql, odd)
 
