@@ -1,8 +1,7 @@
 """Language identification learned from the posts the source already labelled.
 
-Features are the words of the text and the character trigrams of each word (with word
-boundaries), after links, mentions and hashtags are removed, hashed into a fixed-size
-vector.  A multinomial Naive Bayes model is trained on posts labelled 'pt', 'es' or 'en' and
+Features are the words of the text and its overlapping character trigrams (spaces mark word
+edges), after links, mentions and hashtags are removed, hashed into a fixed-size vector.  A multinomial Naive Bayes model is trained on posts labelled 'pt', 'es' or 'en' and
 predicts one of them for every post.  The model size is fixed by ``num_features`` and the
 three labels, never by the data, and all feature work runs as Spark SQL expressions.
 """
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -23,18 +23,15 @@ LANGUAGES = ("pt", "es", "en")
 
 
 def text_tokens(text: Column) -> Column:
-    """Words and boundary-marked character trigrams of a text, lower-cased."""
+    """Words and overlapping character trigrams (spaces mark word edges), lower-cased.
+
+    Both come from plain regular expressions, which run inside generated code; no per-word
+    lambda is evaluated.
+    """
     cleaned = F.regexp_replace(F.lower(text), r"https?://\S+|[#@][\p{L}\p{M}\p{N}_]+", " ")
-    words = F.regexp_extract_all(cleaned, F.lit(r"(\p{L}[\p{L}\p{M}]*)"), 1)
-    grams = F.flatten(
-        F.transform(
-            words,
-            lambda w: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-                lambda i: F.concat(F.lit("~"), F.substring(F.concat(F.lit("<"), w, F.lit(">")), i, 3)),
-            ),
-        )
-    )
+    letters = F.concat(F.lit(" "), F.trim(F.regexp_replace(cleaned, r"[^\p{L}\p{M}]+", " ")), F.lit(" "))
+    words = F.regexp_extract_all(letters, F.lit(r"(\p{L}[\p{L}\p{M}]*)"), 1)
+    grams = F.regexp_extract_all(letters, F.lit(r"(?=(.{3}))"), 1)
     return F.concat(words, grams)
 
 
@@ -49,16 +46,25 @@ def featurize(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tokens", text_tokens(F.col("full_text")))
 
 
-def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES, num_features: int = 1 << 18) -> PipelineModel:
+def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES, num_features: int = 1 << 16) -> PipelineModel:
     """Fit the hashing + Naive Bayes pipeline on posts with a ``lang`` label."""
-    data = featurize(labelled).withColumn("label", _label(F.col("lang"), languages)).filter(F.col("label").isNotNull())
+    data = (
+        featurize(labelled)
+        .withColumn("label", _label(F.col("lang"), languages))
+        .filter(F.col("label").isNotNull())
+        .select("tokens", "label")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
             NaiveBayes(modelType="multinomial", smoothing=0.5, featuresCol="features", labelCol="label"),
         ]
     )
-    return pipeline.fit(data)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, posts: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
