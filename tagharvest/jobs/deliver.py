@@ -73,6 +73,15 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date: str = "2024-03-01"
     return catalog.read_table(spark, name)
 
 
+def write_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the five keywords (no date bound), add date parts and write them by hashtag
+    into a new delivery folder; read the 13 delivery columns back."""
+    delivery = config.scratch_path(spark, "delivery")
+    rows = plan.delivery_rows(collect_plan.collect_posts(tables.raw_posts(spark, data_dir)))
+    storage.write_delivery(rows, delivery, mode="replace")
+    return storage.read_delivery(spark, delivery)
+
+
 def compact_landing(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
     """Rewrite landing into at most ``files`` files at a new location and read it back."""
     target = config.scratch_path(spark, "landing-compact")
@@ -110,3 +119,12 @@ UNION ALL {_DELIVERY_SELECT} FROM nl
 
 
 MONTHLY_RUN_SQL = _monthly_run_sql()
+
+
+def _write_delivery_sql() -> str:
+    from tagharvest.jobs.collect import COLLECT_ALL_SQL
+
+    return f"{_DELIVERY_SELECT} FROM ({COLLECT_ALL_SQL})"
+
+
+WRITE_DELIVERY_SQL = _write_delivery_sql()

@@ -32,3 +32,29 @@ def test_matches_reference_sql(spark, mid_dir, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_bag(job(spark, odd), sql, odd)
+
+
+MORE = [
+    (collect.tag_hashtag, collect.TAG_HASHTAG_SQL),
+    (collect.write_landing, collect.WRITE_LANDING_SQL),
+    (collect.read_landing, collect.READ_LANDING_SQL),
+    (collect.size_output, collect.SIZE_OUTPUT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+    d = f"{data_root}/{folder}"
+    assert_same_bag(job(spark, d), sql, d)
+
+
+def test_size_output_caps_files(spark, mid_dir, tmp_path):
+    import glob
+
+    from tagharvest.jobs import tables
+    from tagharvest.plans.collect import collect_posts
+
+    landing = str(tmp_path / "landing")
+    collect_posts(tables.raw_posts(spark, mid_dir), landing=landing, files=5)
+    assert 0 < len(glob.glob(f"{landing}/*.parquet")) <= 5
