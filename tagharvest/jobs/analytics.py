@@ -124,8 +124,8 @@ WITH d AS (
        generate_series(TIMESTAMP '2023-07-01', TIMESTAMP '2024-06-30', INTERVAL 1 DAY) AS s(g)
 )
 SELECT s.hashtag, s.day, coalesce(d.posts, 0) AS posts,
-       sum(coalesce(d.posts, 0)) OVER (PARTITION BY s.hashtag ORDER BY s.day
-                                       ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS posts_7d
+       CAST(sum(coalesce(d.posts, 0)) OVER (PARTITION BY s.hashtag ORDER BY s.day
+                                            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS posts_7d
 FROM spine s LEFT JOIN d USING (hashtag, day)
 """
 TOP_AUTHORS_PER_HASHTAG_SQL = f"""

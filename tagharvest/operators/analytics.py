@@ -13,7 +13,7 @@ import datetime as _dt
 from decimal import Decimal
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagharvest import config
@@ -66,8 +66,10 @@ def rolling_daily_counts(
         .groupBy("hashtag", F.col("created_date").alias("day"))
         .agg(F.count("*").alias("posts"))
     )
-    spine = spark.createDataFrame([(k,) for k in keywords], "hashtag string").crossJoin(
-        spark.range(1).select(F.explode(F.sequence(F.lit(start_d), F.lit(end_d))).alias("day"))
+    spine = (
+        spark.range(1)
+        .select(F.explode(F.array(*[F.lit(k) for k in keywords])).alias("hashtag"))
+        .select("hashtag", F.explode(F.sequence(F.lit(start_d), F.lit(end_d))).alias("day"))
     )
     w = Window.partitionBy("hashtag").orderBy("day").rowsBetween(-(days - 1), 0)
     return (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagharvest import config
 from tagharvest.functions import dates
 from tagharvest.operators.matching import latest_matches
 

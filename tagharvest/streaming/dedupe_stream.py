@@ -1,8 +1,11 @@
 """Streaming deduplication of the archive by post id, keeping each post's first fetch.
 
-Each micro-batch is reduced to the earliest fetch per id, ids already emitted by earlier
-batches are removed with an anti-join on the output's id column, and the rest is written
-into the batch's own partition (dynamic overwrite, so a replayed batch is idempotent).
+A keyed streaming aggregation holds, per id, its earliest fetch seen so far and the batch
+time at which the id was first seen.  In update mode each micro-batch emits the ids it
+touched; an id whose first-seen time is this batch's time is new and is written, others
+were written before and add nothing, however late their copies come.  Seen ids live in the
+state store (checkpointed with the query), so no output is reread.  Each batch writes into
+its own partition with dynamic overwrite, so a replayed batch is idempotent.
 """
 
 from __future__ import annotations
@@ -13,30 +16,33 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tagharvest import schemas
-from tagharvest.operators.search import latest_by_id
 
 STORED = StructType(schemas.RAW_POST.fields + [StructField("batch_id", LongType())])
 
 
+def first_fetches(stream: DataFrame) -> DataFrame:
+    """Per id: the earliest fetch so far, and the batch times it was first and last seen."""
+    body = F.struct(*[c for c in schemas.RAW_POST.fieldNames()])
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy("id").agg(
+        F.min_by(body, F.col("fetched_at")).alias("row"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"),
+    )
+
+
 def start_dedupe_stream(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def emit_new(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = latest_by_id(batch, order=-F.unix_micros(F.col("fetched_at"))).select(*schemas.RAW_POST.fieldNames())
-        try:
-            seen = spark.read.schema(STORED).parquet(output).filter(F.col("batch_id") < batch_id).select("id")
-            first = first.join(seen, "id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
         (
-            first.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.filter(F.col("first_seen") == F.col("last_seen"))
+            .select("row.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
             .write.partitionBy("batch_id")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(output)
         )
 
-    writer = stream.writeStream.foreachBatch(emit_new).option("checkpointLocation", checkpoint)
+    writer = first_fetches(stream).writeStream.outputMode("update").foreachBatch(emit_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

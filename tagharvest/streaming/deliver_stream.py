@@ -28,7 +28,7 @@ def checkpoint_of(delivery: str) -> str:
 
 
 def register_incremental_table(spark: SparkSession, delivery: str, database: str, table: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    catalog.create_database(spark, database)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INCREMENTAL.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) USING parquet "
@@ -38,7 +38,11 @@ def register_incremental_table(spark: SparkSession, delivery: str, database: str
 
 
 def start_incremental_delivery(
-    landing: DataFrame, delivery: str, table: str | None = None, available_now: bool = True
+    landing: DataFrame,
+    delivery: str,
+    table: str | None = None,
+    available_now: bool = True,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Deliver new landing rows from the stream ``landing`` into ``delivery``."""
 
@@ -53,7 +57,7 @@ def start_incremental_delivery(
         if table is not None:
             catalog.sync_partitions(batch.sparkSession, table)
 
-    writer = landing.writeStream.foreachBatch(deliver_batch).option("checkpointLocation", checkpoint_of(delivery))
+    writer = landing.writeStream.foreachBatch(deliver_batch).option("checkpointLocation", checkpoint or checkpoint_of(delivery))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -61,3 +65,26 @@ def start_incremental_delivery(
 def read_incremental(spark: SparkSession, delivery: str) -> DataFrame:
     """The delivered rows, 13 columns with hashtag last (``batch_id`` dropped)."""
     return spark.read.schema(INCREMENTAL).parquet(delivery).select(*schemas.DELIVERY_COLUMNS)
+
+
+def deliver_incremental(
+    spark: SparkSession,
+    landing: str,
+    delivery: str,
+    checkpoint: str | None = None,
+    table: str | None = None,
+    database: str = "tagharvest",
+) -> DataFrame:
+    """Deliver the landing files not delivered before, then return the delivered rows.
+
+    Runs the stream until it has caught up with the files present (``availableNow``).  The
+    checkpoint defaults to ``_checkpoint`` inside ``delivery``; a checkpoint given elsewhere
+    must stay with its delivery folder, since a new one restarts batch numbering.
+    """
+    from tagharvest.streaming.sources import landing_stream, run_until_caught_up
+
+    name = register_incremental_table(spark, delivery, database, table) if table else None
+    stream = landing_stream(spark, landing)
+    query = start_incremental_delivery(stream, delivery, table=name, checkpoint=checkpoint)
+    run_until_caught_up(query)
+    return read_incremental(spark, delivery)

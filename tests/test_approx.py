@@ -8,7 +8,7 @@ import pytest
 
 from tagharvest.jobs import analytics, approx
 from tagharvest.jobs.sql_snippets import PT_MATCHES
-from tests.oracle import duck_rows, spark_rows
+from tests.sql_compare import duck_rows, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

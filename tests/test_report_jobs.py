@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tagharvest.jobs import analytics, quality
-from tests.oracle import assert_same_bag
+from tests.sql_compare import assert_same_bag
 
 CASES = [
     (analytics.hashtag_daily_counts, analytics.HASHTAG_DAILY_COUNTS_SQL),
@@ -50,7 +50,7 @@ def test_profile_history_does_not_depend_on_bucket_size(spark, mid_dir):
 
     from tagharvest.jobs import tables
     from tagharvest.operators.history import profile_history
-    from tests.oracle import spark_rows
+    from tests.sql_compare import spark_rows
 
     raw = tables.raw_posts(spark, mid_dir)
     by_hour = Counter(spark_rows(profile_history(raw, bucket_seconds=3600)))

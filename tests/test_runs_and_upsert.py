@@ -10,7 +10,7 @@ from tagharvest import config
 from tagharvest.jobs import runs, search, tables, upsert
 from tagharvest.plans import runs as run_plan
 from tagharvest.plans import upsert as upsert_plan
-from tests.oracle import assert_same_bag, spark_rows
+from tests.sql_compare import assert_same_bag, spark_rows
 
 CASES = [
     (runs.collect_scheduled_runs, runs.COLLECT_SCHEDULED_RUNS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tagharvest.jobs import collect, search
-from tests.oracle import assert_same_bag
+from tests.sql_compare import assert_same_bag
 
 CASES = [
     (search.filter_hashtag, search.FILTER_HASHTAG_SQL),
