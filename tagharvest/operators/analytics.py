@@ -13,7 +13,7 @@ import datetime as _dt
 from decimal import Decimal
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagharvest import config
@@ -36,13 +36,25 @@ def monthly_counts(raw: DataFrame, keywords: Iterable[str] = config.HEALTH_KEYWO
     )
 
 
+DAILY_DELIVERY_COUNTS = """
+SELECT hashtag, created_date, count(*) AS posts, count(DISTINCT user_id) AS authors
+FROM {table}
+WHERE created_date IS NOT NULL
+GROUP BY hashtag, created_date
+"""
+
+
+def daily_table_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows (repeats included) and distinct authors per hashtag and day, as Spark SQL over a
+    delivery table in the catalog."""
+    return spark.sql(DAILY_DELIVERY_COUNTS.format(table=table))
+
+
 def daily_delivery_counts(delivery: DataFrame) -> DataFrame:
-    """Rows (repeats included) and distinct authors per hashtag and day of the delivery."""
-    return (
-        delivery.filter(F.col("created_date").isNotNull())
-        .groupBy("hashtag", "created_date")
-        .agg(F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors"))
-    )
+    """The same counts over delivery rows given as a DataFrame (through a temporary view)."""
+    view = config.unique_name("delivery_view")
+    delivery.createOrReplaceTempView(view)
+    return daily_table_counts(delivery.sparkSession, view)
 
 
 def rolling_daily_counts(
