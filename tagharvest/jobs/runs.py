@@ -29,7 +29,8 @@ def rerun_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     them as succeeded; the ledger rows of the rerun runs are returned."""
     ledger = config.scratch_path(spark, "run-ledger")
     status_log = config.scratch_path(spark, "run-status")
-    plan.rerun_failed_runs(spark, tables.raw_posts(spark, data_dir), tables.search_runs(spark, data_dir), ledger, status_log)
+    staging = config.scratch_path(spark, "rerun-ids")
+    plan.rerun_failed_runs(spark, tables.raw_posts(spark, data_dir), tables.search_runs(spark, data_dir), ledger, status_log, staging)
     return plan.read_ledger(spark, ledger)
 
 

@@ -46,7 +46,7 @@ def top_hashtags_share(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
     totals = posts.groupBy("month").agg(F.count("*").alias("month_posts"))
     counts = posts.select("month", F.explode("hashtags").alias("tag")).groupBy("month", "tag").agg(F.count("*").alias("posts"))
     return (
-        counts.join(F.broadcast(totals), "month")
+        counts.join(totals, "month")
         .filter(F.col("posts") >= F.lit(min_share) * F.col("month_posts"))
         .select("month", "tag", F.col("posts").cast("double").alias("posts_estimate"))
     )

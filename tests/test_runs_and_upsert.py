@@ -30,9 +30,9 @@ def test_rerun_twice_lands_the_same_rows(spark, mid_dir):
     ledger = config.scratch_path(spark, "ledger")
     log = config.scratch_path(spark, "status")
     posts, schedule = tables.raw_posts(spark, mid_dir), tables.search_runs(spark, mid_dir)
-    first = run_plan.rerun_failed_runs(spark, posts, schedule, ledger, log).count()
+    first = run_plan.rerun_failed_runs(spark, posts, schedule, ledger, log, config.scratch_path(spark, "ids")).count()
     once = Counter(spark_rows(run_plan.read_ledger(spark, ledger)))
-    second = run_plan.rerun_failed_runs(spark, posts, schedule, ledger, log).count()
+    second = run_plan.rerun_failed_runs(spark, posts, schedule, ledger, log, config.scratch_path(spark, "ids")).count()
     assert first > 0 and second == 0
     assert Counter(spark_rows(run_plan.read_ledger(spark, ledger))) == once
 
