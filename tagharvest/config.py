@@ -18,7 +18,7 @@ BACKFILL_START = _dt.date(2023, 7, 1)
 BACKFILL_END = _dt.date(2024, 6, 1)
 
 # Salt buckets used to split a hot group (one keyword, one run) before a per-group top-n.
-DEFAULT_SALT_BUCKETS = 64
+DEFAULT_SALT_BUCKETS = 256
 
 
 def work_root(spark: SparkSession) -> str:

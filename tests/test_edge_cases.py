@@ -202,3 +202,19 @@ def test_merge_schemas_fills_missing_and_needs_a_schema_to_widen(spark, tmp_path
     with pytest.raises(Exception):
         catalog.merge_schemas(spark, f"{wide}/*").collect()
     assert sorted(r.n for r in catalog.merge_schemas(spark, f"{wide}/*", schema=schemas.StructType([schemas.StructField("n", schemas.LongType())])).collect()) == [1, 2]
+
+
+def test_added_column_is_visible_after_alter(spark, tmp_path):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    delivery = str(tmp_path / "delivery")
+    rows = transforms.add_date_parts(_landing_rows(spark, ["ASMA"])).select(*schemas.DELIVERY_COLUMNS)
+    storage.write_delivery(rows, delivery, mode="append")
+    name = catalog.register_table(spark, delivery, "edge", config.unique_name("t"))
+    newer = rows.withColumn("reach", F.lit(7)).select(*schemas.DELIVERY_COLUMNS[:-1], "reach", "hashtag")
+    newer.withColumn("hashtag", F.lit("GRIPE")).write.mode("append").partitionBy("hashtag").parquet(delivery)
+    catalog.sync_partitions(spark, name)
+    added = catalog.add_columns(spark, name, StructType(schemas.DELIVERY.fields + [StructField("reach", IntegerType())]))
+    assert added == ["reach"]
+    got = {r.hashtag: r.reach for r in spark.sql(f"SELECT DISTINCT hashtag, reach FROM {name}").collect()}
+    assert got == {"ASMA": None, "GRIPE": 7}
