@@ -94,6 +94,16 @@ def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.mention_counts(tables.raw_posts(spark, data_dir))
 
 
+def keyword_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword months with Portuguese matches in the archive but no rows in landing."""
+    return analytics.landing_gaps(tables.raw_posts(spark, data_dir), tables.landing_posts(spark, data_dir))
+
+
+def retweet_share_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of matched Portuguese posts per keyword and month that are retweets."""
+    return analytics.retweet_share(tables.raw_posts(spark, data_dir))
+
+
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every post, learned from the posts the source labelled."""
     return language.detect_language(tables.raw_posts(spark, data_dir))
@@ -235,3 +245,17 @@ SELECT k AS hashtag, max(id) AS next_since_id, count(DISTINCT id) AS posts
 FROM raw_posts, unnest(list_intersect(list_distinct({HASHTAGS}), {KEYWORDS})) AS t(k)
 WHERE lang = 'pt' GROUP BY k
 """
+KEYWORD_MONTH_GAPS_SQL = f"""
+SELECT a.hashtag, a.month, a.posts AS archive_posts
+FROM ({HASHTAG_MONTHLY_COUNTS_SQL}) a
+WHERE NOT EXISTS (
+  SELECT 1 FROM landing_posts l
+  WHERE l.hashtag = a.hashtag AND CAST(date_trunc('month', l.created_date) AS DATE) = a.month
+)
+"""
+RETWEET_SHARE_PER_HASHTAG_SQL = f"""
+SELECT hashtag, CAST(date_trunc('month', {UTC_DATE}) AS DATE) AS month, count(*) AS posts,
+       count(*) FILTER (WHERE starts_with(full_text, 'RT @')) AS retweets,
+       count(*) FILTER (WHERE starts_with(full_text, 'RT @')) / count(*) AS share
+FROM ({PT_MATCHES}) WHERE created_at IS NOT NULL GROUP BY ALL
+"""

@@ -251,3 +251,27 @@ def next_since_ids(raw: DataFrame, keywords: Iterable[str] = config.HEALTH_KEYWO
     """
     rows = union_hashtags(filter_language(raw.select("id", "lang", "full_text"), lang), keywords)
     return rows.groupBy("hashtag").agg(F.max("id").alias("next_since_id"), F.count_distinct("id").alias("posts"))
+
+
+def landing_gaps(raw: DataFrame, landing: DataFrame) -> DataFrame:
+    """Keyword months with Portuguese matches in the archive but no landed rows.
+
+    hashtag, month, archive_posts: both sides are first reduced to (keyword, month) counts,
+    so the anti-join compares two small aggregates.
+    """
+    archive = monthly_counts(raw).select("hashtag", "month", F.col("posts").alias("archive_posts"))
+    landed = landing.filter(F.col("created_date").isNotNull()).select(
+        "hashtag", F.trunc("created_date", "month").alias("month")
+    ).distinct()
+    return archive.join(landed, ["hashtag", "month"], "left_anti")
+
+
+def retweet_share(raw: DataFrame) -> DataFrame:
+    """Per keyword and UTC month: matched Portuguese posts, how many are retweets (text
+    starting with 'RT @'), and their share."""
+    m = latest_matches(raw, {**_created(raw), "is_retweet": F.col("full_text").startswith("RT @")}, require_created=True)
+    return (
+        m.groupBy("hashtag", F.trunc("created_date", "month").alias("month"))
+        .agg(F.count("*").alias("posts"), F.count_if("is_retweet").alias("retweets"))
+        .withColumn("share", F.col("retweets") / F.col("posts"))
+    )

@@ -14,13 +14,14 @@ import datetime as _dt
 import sys
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tagharvest import config, schemas
 from tagharvest.functions import hashtags as H
 from tagharvest.operators import transforms
 from tagharvest.operators.matching import latest_matches
 from tagharvest.operators.search import top_n_per_group
+from tagharvest.session import get_session
 from tagharvest.sources import storage
 
 
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--cap", type=int, default=config.DEFAULT_CAP)
     args = parser.parse_args(argv)
     keyword = H.normalize_keyword(args.keyword)
-    spark = SparkSession.builder.appName(f"collect-{keyword}").getOrCreate()
+    spark = get_session(f"collect-{keyword}")
     posts = storage.read_posts(spark, args.archive)
     collect_keyword_run(posts, keyword, args.run_date, landing=args.landing, lang=args.lang, cap=args.cap)
     return 0

@@ -25,6 +25,8 @@ CASES = [
     (analytics.cross_hashtag_authors, analytics.CROSS_HASHTAG_AUTHORS_SQL),
     (analytics.mention_counts, analytics.MENTION_COUNTS_SQL),
     (analytics.next_since_ids, analytics.NEXT_SINCE_IDS_SQL),
+    (analytics.keyword_month_gaps, analytics.KEYWORD_MONTH_GAPS_SQL),
+    (analytics.retweet_share_per_hashtag, analytics.RETWEET_SHARE_PER_HASHTAG_SQL),
     (quality.validate_raw_posts, quality.VALIDATE_RAW_POSTS_SQL),
     (quality.validate_landing, quality.VALIDATE_LANDING_SQL),
     (quality.validate_search_runs, quality.VALIDATE_SEARCH_RUNS_SQL),
@@ -36,7 +38,8 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, mid_dir, job, sql):
-    assert assert_same_bag(job(spark, mid_dir), sql, mid_dir) > 0
+    rows = assert_same_bag(job(spark, mid_dir), sql, mid_dir)
+    assert rows > 0 or job is analytics.keyword_month_gaps
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -56,3 +59,17 @@ def test_profile_history_does_not_depend_on_bucket_size(spark, mid_dir):
     by_hour = Counter(spark_rows(profile_history(raw, bucket_seconds=3600)))
     assert by_hour == Counter(spark_rows(profile_history(raw, bucket_seconds=60)))
     assert by_hour == Counter(spark_rows(profile_history(raw, bucket_seconds=86400 * 400)))
+
+
+def test_gaps_find_a_month_missing_from_landing(spark, mid_dir):
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from tagharvest.jobs import tables
+    from tagharvest.operators.analytics import landing_gaps
+
+    landing = tables.landing_posts(spark, mid_dir)
+    holed = landing.filter(~((F.col("hashtag") == "GRIPE") & (F.trunc("created_date", "month") == F.lit(_dt.date(2023, 10, 1)))))
+    gaps = {(r.hashtag, r.month) for r in landing_gaps(tables.raw_posts(spark, mid_dir), holed).collect()}
+    assert ("GRIPE", _dt.date(2023, 10, 1)) in gaps
