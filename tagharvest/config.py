@@ -42,6 +42,14 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared work folder if the context has
+    no checkpoint directory yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`work_root` for one job run."""
     return f"{work_root(spark)}/tagharvest/{name}-{uuid.uuid4().hex[:12]}"

@@ -83,9 +83,20 @@ def write_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
-    """Rewrite landing into at most ``files`` files at a new location and read it back."""
+    """Rewrite the landing table into at most ``files`` files and switch the table to them.
+
+    Landing is published as a table, rewritten into a new folder, and the table is pointed at
+    that folder only after Spark has committed every new file; the old files stay untouched.
+    """
+    landing = config.scratch_path(spark, "landing")
+    storage.write_landing(tables.landing_posts(spark, data_dir), landing)
+    table = f"{DATABASE}.{config.unique_name('landing')}"
+    catalog.create_database(spark, DATABASE)
+    spark.sql(f"CREATE TABLE {table} ({catalog.ddl(schemas.LANDING)}) USING parquet LOCATION '{landing}'")
     target = config.scratch_path(spark, "landing-compact")
-    return storage.compact(spark, tables.table_path(data_dir, "landing_posts"), target, schemas.LANDING, files)
+    storage.compact(spark, landing, target, schemas.LANDING, files)
+    catalog.point_table_at(spark, table, target)
+    return spark.table(table)
 
 
 _DELIVERY_SELECT = """

@@ -17,6 +17,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagharvest import config
 from tagharvest.operators.search import latest_by_id
 
 LANGUAGES = ("pt", "es", "en")
@@ -43,6 +44,8 @@ def _label(lang: Column, languages: Sequence[str]) -> Column:
 
 
 def featurize(posts: DataFrame) -> DataFrame:
+    if "tokens" in posts.columns:
+        return posts
     return posts.withColumn("tokens", text_tokens(F.col("full_text")))
 
 
@@ -82,7 +85,13 @@ def latest_texts(raw: DataFrame) -> DataFrame:
 
 
 def detect_language(raw: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """id, given_lang, predicted_lang for every post; trained on the posts labelled in ``languages``."""
-    posts = latest_texts(raw)
+    """id, given_lang, predicted_lang for every post; trained on the posts labelled in ``languages``.
+
+    The reduced, tokenized posts are checkpointed (written under the session's checkpoint
+    folder), so training and prediction read them instead of recomputing the per-id shuffle
+    and the tokenizer, and a lost executor recomputes nothing upstream.
+    """
+    config.ensure_checkpoint_dir(raw.sparkSession)
+    posts = featurize(latest_texts(raw)).checkpoint(eager=True)
     model = train(posts.filter(F.col("lang").isin(list(languages))), languages)
     return predict(model, posts, languages).select("id", F.col("lang").alias("given_lang"), "predicted_lang")

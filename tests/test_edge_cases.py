@@ -218,3 +218,12 @@ def test_added_column_is_visible_after_alter(spark, tmp_path):
     assert added == ["reach"]
     got = {r.hashtag: r.reach for r in spark.sql(f"SELECT DISTINCT hashtag, reach FROM {name}").collect()}
     assert got == {"ASMA": None, "GRIPE": 7}
+
+
+def test_compaction_switches_the_table_to_at_most_n_files(spark, mid_dir):
+    from tagharvest.jobs import deliver
+
+    out = deliver.compact_landing(spark, mid_dir, files=3)
+    files = out.inputFiles()
+    assert 0 < len(files) <= 3
+    assert out.count() == spark.read.parquet(f"{mid_dir}/landing_posts.parquet").count()
