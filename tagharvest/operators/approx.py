@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagharvest.functions import dates
@@ -43,12 +43,16 @@ def top_hashtags_share(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
     dtype = raw.schema["created_at"].dataType
     month = {"month": dates.utc_month(F.col("created_at"), dtype)}
     posts = latest_matches(raw, month, keywords=None, lang=None, require_created=True, explode=False, keep_empty=True)
-    totals = posts.groupBy("month").agg(F.count("*").alias("month_posts"))
-    counts = posts.select("month", F.explode("hashtags").alias("tag")).groupBy("month", "tag").agg(F.count("*").alias("posts"))
-    return (
-        counts.join(totals, "month")
-        .filter(F.col("posts") >= F.lit(min_share) * F.col("month_posts"))
-        .select("month", "tag", F.col("posts").cast("double").alias("posts_estimate"))
+    # One aggregation gives both the tag counts and the month totals: every post also counts
+    # once under the empty tag, which no real hashtag can be.
+    counted = (
+        posts.select("month", F.explode(F.concat("hashtags", F.array(F.lit("")))).alias("tag"))
+        .groupBy("month", "tag")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("month_posts", F.max(F.when(F.col("tag") == "", F.col("posts"))).over(Window.partitionBy("month")))
+    )
+    return counted.filter((F.col("tag") != "") & (F.col("posts") >= F.lit(min_share) * F.col("month_posts"))).select(
+        "month", "tag", F.col("posts").cast("double").alias("posts_estimate")
     )
 
 

@@ -13,7 +13,8 @@ one task, so posts are split into (author, time bucket) groups:
    change, looking into the next bucket that has one.
 
 Only the per-bucket summaries are windowed per author, and they grow with the time an
-author is active, not with the number of posts.
+author is active, not with the number of posts.  The reduced posts are checkpointed once, so
+the archive is scanned and shuffled by id a single time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagharvest import config
 from tagharvest.operators.search import latest_by_id
 
 PROFILE = ("screen_name", "description", "location")
@@ -47,6 +49,10 @@ def profile_history(raw: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         .filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .withColumn("b", F.floor(F.unix_seconds("created_at") / F.lit(bucket_seconds)))
     )
+    # Several branches below read the reduced posts; write them once (to the checkpoint
+    # folder) instead of repeating the per-id shuffle of the archive for each branch.
+    config.ensure_checkpoint_dir(raw.sparkSession)
+    posts = posts.checkpoint(eager=True)
     profile = F.struct(*PROFILE)
     order = F.struct("created_at", "id")
 
