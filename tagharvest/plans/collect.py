@@ -43,8 +43,7 @@ def collect_posts(
 ) -> DataFrame:
     """Landing rows for ``keywords``; appended to ``landing`` when a path is given.
 
-    Returns the collected rows (read back from landing's new files is not possible for an
-    append, so the returned frame is the lazily evaluated collect plan).
+    Returns the collect plan as a DataFrame (landing itself also holds earlier runs' rows).
     """
     keywords = [H.normalize_keyword(k) for k in keywords]
     payload = flat_payload(posts)
