@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CLASS = r"[\p{L}\p{M}\p{N}_]"
-# A '#' not preceded by a word character, then the tag body.
-HASHTAG_PATTERN = r"(?<![\p{L}\p{M}\p{N}_])#(" + WORD_CLASS + r"+)"
+# A '#' not preceded by a word character, then the tag body.  The pattern starts with the
+# literal '#' and looks behind it afterwards, so positions without a '#' fail at once.
+HASHTAG_PATTERN = r"#(?<!" + WORD_CLASS + r"#)(" + WORD_CLASS + r"+)"
 # A normalized keyword: one or more word characters only.
 KEYWORD_PATTERN = r"^" + WORD_CLASS + r"+$"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+# '@' first, then a look-behind for the character before it, so other positions fail at once.
+MENTION_PATTERN = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
 MAX_HANDLE = 15
 
 
