@@ -227,3 +227,28 @@ def test_compaction_switches_the_table_to_at_most_n_files(spark, mid_dir):
     files = out.inputFiles()
     assert 0 < len(files) <= 3
     assert out.count() == spark.read.parquet(f"{mid_dir}/landing_posts.parquet").count()
+
+
+def test_replace_delivery_twice_gives_the_same_dataset(spark, mid_dir, tmp_path):
+    from tests.sql_compare import spark_rows
+
+    delivery = str(tmp_path / "delivery")
+    landing = f"{mid_dir}/landing_posts.parquet"
+    deliver_posts(spark, landing, delivery, mode="replace")
+    once = Counter(spark_rows(storage.read_delivery(spark, delivery)))
+    deliver_posts(spark, landing, delivery, mode="replace")
+    assert Counter(spark_rows(storage.read_delivery(spark, delivery))) == once
+
+
+def test_incremental_delivery_equals_append_into_empty(spark, mid_dir, tmp_path):
+    from tagharvest.streaming.deliver_stream import deliver_incremental
+    from tests.sql_compare import spark_rows
+
+    source = str(tmp_path / "landing")
+    storage.write_landing(storage.read_landing(spark, f"{mid_dir}/landing_posts.parquet"), source)
+    streamed = deliver_incremental(spark, source, str(tmp_path / "incremental"))
+    appended = str(tmp_path / "appended")
+    deliver_posts(spark, source, appended, mode="append")
+    assert Counter(spark_rows(streamed)) == Counter(spark_rows(storage.read_delivery(spark, appended)))
+    again = deliver_incremental(spark, source, str(tmp_path / "incremental"))
+    assert again.count() == streamed.count()
