@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagharvest import config
 from tagharvest.jobs import tables
 from tagharvest.operators import quality
 
 
 def validate_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity and first failure reason of every raw post."""
-    return quality.validate_raw_posts(tables.raw_posts(spark, data_dir))
+    """Validity and first failure reason of every raw post; invalid posts, with their
+    reason, are written to a quarantine dataset."""
+    raw = tables.raw_posts(spark, data_dir)
+    _, invalid = quality.split_raw_posts(raw)
+    invalid.write.mode("append").parquet(config.scratch_path(spark, "raw-quarantine"))
+    return quality.validate_raw_posts(raw)
 
 
 def validate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing rows that must not be delivered, with their reason."""
-    return quality.validate_landing(tables.landing_posts(spark, data_dir))
+    """Landing rows that must not be delivered, with their reason, also written to a
+    quarantine dataset."""
+    failing = quality.validate_landing(tables.landing_posts(spark, data_dir))
+    quarantine = config.scratch_path(spark, "landing-quarantine")
+    failing.write.mode("append").parquet(quarantine)
+    return spark.read.schema(failing.schema).parquet(quarantine)
 
 
 def validate_search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized keyword, language and cap of each requested run, and why it is invalid."""
-    return quality.validate_search_runs(tables.search_runs(spark, data_dir))
+    """Normalized keyword, language and cap of each requested run, and why it is invalid;
+    invalid runs are written to a quarantine so no collect starts for them."""
+    checked = quality.validate_search_runs(tables.search_runs(spark, data_dir))
+    checked.filter(~F.col("valid")).write.mode("append").parquet(config.scratch_path(spark, "run-quarantine"))
+    return checked
 
 
 def landing_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

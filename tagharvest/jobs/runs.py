@@ -11,17 +11,21 @@ from tagharvest.jobs.quality import VALIDATE_SEARCH_RUNS_SQL
 from tagharvest.jobs.sql_snippets import FLAT_COLUMNS, HASHTAGS, LATEST_POSTS
 from tagharvest.operators.quality import normalize_runs
 from tagharvest.plans import runs as plan
+from tagharvest.sources import storage
 
 
 def collect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid requested run, each with its own bounds and cap, written to a run ledger;
-    invalid runs go to a quarantine with their reason."""
+    """Every valid requested run, each with its own bounds and cap, written to a run ledger
+    and appended to landing; invalid runs go to a quarantine with their reason."""
     quarantine = config.scratch_path(spark, "run-quarantine")
     ledger = config.scratch_path(spark, "run-ledger")
+    landing = config.scratch_path(spark, "landing")
     runs = tables.search_runs(spark, data_dir)
     normalize_runs(runs).filter(~F.col("valid")).write.mode("append").parquet(quarantine)
     plan.write_ledger(plan.collect_runs(tables.raw_posts(spark, data_dir), runs), ledger)
-    return plan.read_ledger(spark, ledger)
+    collected = plan.read_ledger(spark, ledger)
+    storage.write_landing(collected.drop("run_id"), landing)
+    return collected
 
 
 def rerun_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -252,3 +252,11 @@ def test_incremental_delivery_equals_append_into_empty(spark, mid_dir, tmp_path)
     assert Counter(spark_rows(streamed)) == Counter(spark_rows(storage.read_delivery(spark, appended)))
     again = deliver_incremental(spark, source, str(tmp_path / "incremental"))
     assert again.count() == streamed.count()
+
+
+def test_empty_landing_delivers_a_readable_empty_table(spark, tmp_path):
+    landing, delivery = str(tmp_path / "landing"), str(tmp_path / "delivery")
+    storage.write_landing(spark.createDataFrame([], schemas.LANDING), landing)
+    name = deliver_posts(spark, landing, delivery, table=config.unique_name("empty"), database="edge")
+    out = spark.table(name)
+    assert out.count() == 0 and [f.name for f in out.schema.fields] == schemas.DELIVERY_COLUMNS
