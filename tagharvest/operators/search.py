@@ -89,10 +89,14 @@ def top_n_per_group(
     """Keep the first ``n`` rows of each group under ``order`` (ties must not occur).
 
     Groups here are few and hot (five keywords), so the top-n runs in two rounds: first
-    within (group, salt) where the salt hashes the row key, then within the group over at
-    most ``salt_buckets * n`` survivors.  Both rounds use a literal limit so Catalyst plans a
-    partial ``WindowGroupLimit`` before each shuffle.  ``n`` may be a column (a per-run cap);
-    ``max_n`` then bounds it with a literal.
+    within (group, salt), then within the group over at most ``salt_buckets * n`` survivors.
+    The salt is the map task's partition number modulo ``salt_buckets`` (or a hash of
+    ``salt_key`` when given): every row belongs to exactly one salt, so the result is exact,
+    and since all rows of a map task share one salt, the partial ``WindowGroupLimit`` that
+    Catalyst places before the first shuffle keeps at most ``n`` rows per group from each
+    task.  The first shuffle thus carries at most (tasks x n) rows per group rather than
+    every row.  Both rounds use a literal limit; ``n`` may be a column (a per-run cap), with
+    ``max_n`` bounding it as a literal.
     """
     spark = df.sparkSession
     order = [F.col("id").desc()] if order is None else list(order)
@@ -100,7 +104,10 @@ def top_n_per_group(
     if literal is not None:
         config.ensure_group_limit(spark, literal)
     limit_col = F.lit(n) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
-    salt = F.pmod(F.xxhash64(salt_key if salt_key is not None else F.col("id")), F.lit(salt_buckets))
+    if salt_key is not None:
+        salt = F.pmod(F.xxhash64(salt_key), F.lit(salt_buckets))
+    else:
+        salt = F.pmod(F.spark_partition_id(), F.lit(salt_buckets))
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
     w2 = Window.partitionBy(*group).orderBy(*order)
     first = df.withColumn("_salt", salt).withColumn("_rn", F.row_number().over(w1))
