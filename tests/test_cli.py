@@ -20,3 +20,16 @@ def test_collect_command_appends_one_keyword(spark, mid_dir, tmp_path):
 def test_collect_command_rejects_an_empty_keyword(spark, mid_dir, tmp_path):
     with pytest.raises(ValueError):
         collect.main([" # ", "2024-03-01", "--archive", f"{mid_dir}/raw_posts.parquet", "--landing", str(tmp_path / "x")])
+
+
+def test_deliver_command_replaces_and_registers(spark, mid_dir, tmp_path):
+    from tagharvest import config
+    from tagharvest.plans import deliver
+
+    delivery = str(tmp_path / "delivery")
+    table = config.unique_name("cli")
+    argv = ["--landing", f"{mid_dir}/landing_posts.parquet", "--delivery", delivery, "--table", f"clidb.{table}"]
+    assert deliver.main(argv) == 0
+    assert deliver.main(argv) == 0
+    landing = spark.read.parquet(f"{mid_dir}/landing_posts.parquet").count()
+    assert spark.table(f"clidb.{table}").count() == landing
