@@ -161,23 +161,65 @@ def tag_first_seen(raw: DataFrame) -> DataFrame:
     ).select("tag", F.col("f.id").alias("first_post_id"), F.col("f.created_at").alias("first_at"), "posts", "authors")
 
 
+def _value_bucket(value: Column) -> Column:
+    """Ordered log-scale bucket of an integer (16 buckets per power of two, negatives first)."""
+    mag = F.floor(F.log2(F.abs(value.cast("double")) + F.lit(1.0)) * F.lit(16)).cast("int")
+    return F.when(value < 0, -mag - F.lit(1)).otherwise(mag)
+
+
 def nearest_rank_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact nearest-rank quantiles: the value at rank ceil(p * n) in ascending order.
 
     ``p`` is applied as an exact decimal, so 0.99 * 100 is 99, not 99.00000000000001.
-    Counts per distinct value first (map-side combined), then a running total per group over
-    the distinct values only, so a hot group costs its number of distinct values, not rows.
+    Values are counted per distinct value first (map-side combined), then grouped into
+    log-scale buckets.  A running total over each group's bucket totals (a few hundred rows
+    per group at most) finds the bucket holding each wanted rank and the rank offset before
+    it; only those buckets are then ranked value by value, each in its own task, so no task
+    holds a whole hot group.
     """
-    freq = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(group)
-    ranked = freq.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(tot))
+    freq = (
+        values.filter(F.col(value).isNotNull())
+        .groupBy(group, value)
+        .agg(F.count("*").alias("_c"))
+        .withColumn("_b", _value_bucket(F.col(value)))
+    )
+    buckets = freq.groupBy(group, "_b").agg(F.sum("_c").alias("_bc"))
+    per_group = Window.partitionBy(group)
+    upto = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    targets = (
+        buckets.withColumn("_n", F.sum("_bc").over(per_group))
+        .withColumn("_cum", F.sum("_bc").over(upto))
+        .withColumn("_before", F.col("_cum") - F.col("_bc"))
+        .select(
+            group,
+            "_b",
+            "_n",
+            "_before",
+            "_cum",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("q"), F.ceil(F.lit(Decimal(str(p))) * F.col("_n")).alias("rank"))
+                        for i, p in enumerate(probs)
+                    ]
+                )
+            ).alias("t"),
+        )
+        .filter((F.col("t.rank") > F.col("_before")) & (F.col("t.rank") <= F.col("_cum")))
+        .select(group, "_b", "_n", "_before", F.col("t.q").alias("_q"), F.col("t.rank").alias("_rank"))
+    )
+    in_bucket = Window.partitionBy(group, "_b", "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        freq.join(targets, [group, "_b"])
+        .withColumn("_run", F.col("_before") + F.sum("_c").over(in_bucket))
+        .filter(F.col("_run") >= F.col("_rank"))
+        .groupBy(group, "_q")
+        .agg(F.min(value).alias("_v"), F.max("_n").alias("_n"))
+    )
     names = [f"p{round(p * 100):d}" for p in probs]
-    picks = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(Decimal(str(p))) * F.col("_n")), F.col(value))).alias(name)
-        for p, name in zip(probs, names)
-    ]
-    return ranked.groupBy(group).agg(F.max("_n").alias("posts"), *picks).select(group, "posts", *names)
+    return picked.groupBy(group).agg(
+        F.max("_n").alias("posts"), *[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
+    )
 
 
 def follower_quantiles(raw: DataFrame, probs: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:

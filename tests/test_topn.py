@@ -63,3 +63,26 @@ def test_open_backfill_matches_brute_force(spark, seed):
             for i, c, t in sorted(pool, reverse=True)[:cap]:
                 want.append((run.date(), tag, t, c.date()))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_nearest_rank_quantiles_match_brute_force(spark, seed):
+    import math
+
+    from tagharvest.operators.analytics import nearest_rank_quantiles
+
+    rnd = random.Random(seed)
+    rows = []
+    for g, spread in (("WIDE", 10**6), ("NARROW", 3), ("ONE", 0), ("NEG", 50)):
+        for _ in range(rnd.randrange(1, 400)):
+            v = rnd.randrange(0, spread + 1) if g != "NEG" else rnd.randrange(-spread, spread)
+            rows.append((g, v))
+    rows.append(("WIDE", None))
+    df = spark.createDataFrame(rows, "g string, v int")
+    probs = (0.5, 0.9, 0.99)
+    got = {r.g: (r.posts, r.p50, r.p90, r.p99) for r in nearest_rank_quantiles(df, "g", "v", probs).collect()}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        n = len(vals)
+        want = tuple(vals[math.ceil(round(p * n, 9)) - 1] for p in probs)
+        assert got[g] == (n, *want), g
