@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagharvest.functions import dates
@@ -49,10 +49,13 @@ def top_hashtags_share(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
         posts.select("month", F.explode(F.concat("hashtags", F.array(F.lit("")))).alias("tag"))
         .groupBy("month", "tag")
         .agg(F.count("*").alias("posts"))
-        .withColumn("month_posts", F.max(F.when(F.col("tag") == "", F.col("posts"))).over(Window.partitionBy("month")))
     )
-    return counted.filter((F.col("tag") != "") & (F.col("posts") >= F.lit(min_share) * F.col("month_posts"))).select(
-        "month", "tag", F.col("posts").cast("double").alias("posts_estimate")
+    totals = counted.filter(F.col("tag") == "").select("month", F.col("posts").alias("month_posts"))
+    return (
+        counted.filter(F.col("tag") != "")
+        .join(totals, "month")
+        .filter(F.col("posts") >= F.lit(min_share) * F.col("month_posts"))
+        .select("month", "tag", F.col("posts").cast("double").alias("posts_estimate"))
     )
 
 
