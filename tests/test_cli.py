@@ -33,3 +33,15 @@ def test_deliver_command_replaces_and_registers(spark, mid_dir, tmp_path):
     assert deliver.main(argv) == 0
     landing = spark.read.parquet(f"{mid_dir}/landing_posts.parquet").count()
     assert spark.table(f"clidb.{table}").count() == landing
+
+
+def test_backfill_command_lands_every_month(spark, mid_dir, tmp_path):
+    from tagharvest.plans import backfill
+
+    out = str(tmp_path / "runs")
+    argv = ["--archive", f"{mid_dir}/raw_posts.parquet", "--landing", out, "--cap", "20"]
+    assert backfill.main(argv) == 0
+    rows = spark.read.parquet(out)
+    months = {r.run_date for r in rows.select("run_date").distinct().collect()}
+    assert len(months) == 12
+    assert rows.groupBy("run_date", "hashtag").count().agg({"count": "max"}).first()[0] <= 20
