@@ -88,3 +88,24 @@ def deliver_incremental(
     query = start_incremental_delivery(stream, delivery, table=name, checkpoint=checkpoint)
     run_until_caught_up(query)
     return read_incremental(spark, delivery)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m tagharvest.streaming.deliver_stream --landing DIR --delivery DIR [--table DB.T]``."""
+    import argparse
+
+    from tagharvest.session import get_session
+
+    parser = argparse.ArgumentParser(description="Deliver landing files not delivered before.")
+    parser.add_argument("--landing", required=True)
+    parser.add_argument("--delivery", required=True)
+    parser.add_argument("--table", help="database.table to register and keep in sync")
+    args = parser.parse_args(argv)
+    spark = get_session("deliver-incremental")
+    database, table = args.table.split(".", 1) if args.table else ("tagharvest", None)
+    deliver_incremental(spark, args.landing, args.delivery, table=table, database=database)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -45,3 +45,18 @@ def test_backfill_command_lands_every_month(spark, mid_dir, tmp_path):
     months = {r.run_date for r in rows.select("run_date").distinct().collect()}
     assert len(months) == 12
     assert rows.groupBy("run_date", "hashtag").count().agg({"count": "max"}).first()[0] <= 20
+
+
+def test_stream_commands_run_to_completion_and_restart(spark, mid_dir, tmp_path):
+    from tagharvest.jobs import tables
+    from tagharvest.streaming import collect_stream, deliver_stream
+
+    archive = str(tmp_path / "archive")
+    tables.raw_posts(spark, mid_dir).write.parquet(archive)
+    landing, checkpoint, delivery = (str(tmp_path / p) for p in ("landing", "cp", "delivery"))
+    for _ in range(2):
+        assert collect_stream.main(["--archive", archive, "--landing", landing, "--checkpoint", checkpoint]) == 0
+        assert deliver_stream.main(["--landing", landing, "--delivery", delivery]) == 0
+    landed = spark.read.parquet(landing).count()
+    assert landed > 0
+    assert deliver_stream.read_incremental(spark, delivery).count() == landed
