@@ -87,11 +87,12 @@ def latest_texts(raw: DataFrame) -> DataFrame:
 def detect_language(raw: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """id, given_lang, predicted_lang for every post; trained on the posts labelled in ``languages``.
 
-    The reduced, tokenized posts are checkpointed (written under the session's checkpoint
-    folder), so training and prediction read them instead of recomputing the per-id shuffle
-    and the tokenizer, and a lost executor recomputes nothing upstream.
+    The reduced posts are checkpointed (written under the session's checkpoint folder), so
+    training and prediction read them instead of repeating the per-id shuffle, and a lost
+    executor recomputes nothing upstream.  Tokens are recomputed in each branch: they are
+    cheaper to derive again than to write and read back.
     """
     config.ensure_checkpoint_dir(raw.sparkSession)
-    posts = featurize(latest_texts(raw)).checkpoint(eager=True)
+    posts = latest_texts(raw).checkpoint(eager=True)
     model = train(posts.filter(F.col("lang").isin(list(languages))), languages)
     return predict(model, posts, languages).select("id", F.col("lang").alias("given_lang"), "predicted_lang")
