@@ -6,9 +6,11 @@ are deduplicated per (keyword, UTC day, post id) in the state store, then each m
 adds its new distinct posts per (keyword, day) to a table of per-batch counts; the live
 counts are the sum over batches.
 
-The dedupe state is evicted by a watermark on the day: an on-time row is at most seven days
-older than its arrival, so with ``watermark`` above seven days plus the stream's arrival
-jitter, no on-time row is ever dropped while state stays bounded.
+The dedupe state is evicted by a watermark on the day: an on-time row's day starts at most
+eight days before its arrival (seven days of lateness plus up to one day from truncating to
+the day), so with ``watermark`` above eight days plus the stream's arrival jitter, no on-time
+row is ever dropped while state stays bounded.  The default of ten days allows two days of
+jitter.
 """
 
 from __future__ import annotations
