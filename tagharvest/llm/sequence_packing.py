@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences with bounded-space online best-fit.
 
 Documents longer than a sequence are cut into full sequences and one shorter first piece.
-Each task then places its pieces, in hashed order, into a fixed number of open bins: a piece
-goes to the fullest bin that still takes it.  Free spaces are bits of one integer, so that bin
+Each task then places its pieces, in hashed order and a few at a time longest first, into a
+fixed number of open bins: a piece goes to the fullest bin that still takes it.  Free spaces are bits of one integer, so that bin
 is the lowest set bit at or above the piece's length.  When no bin fits and all are open, the
 fullest one closes first.
 """
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
+# Pieces that are placed longest first before the next ones are looked at.
+LOOKAHEAD = 2000
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
 
@@ -121,8 +123,10 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     bins = BestFit()
     first = TaskContext.get().partitionId() << 40
     for batch in batches:
-        placed = [bins.place(length) for length in batch["length"].tolist()]
-        yield batch.assign(sequence_id=[first + n for n, _ in placed], offset=[o for _, o in placed])
+        for begin in range(0, len(batch), LOOKAHEAD):
+            rows = batch.iloc[begin : begin + LOOKAHEAD].sort_values("length", ascending=False, kind="stable")
+            placed = [bins.place(length) for length in rows["length"].tolist()]
+            yield rows.assign(sequence_id=[first + n for n, _ in placed], offset=[o for _, o in placed])
 
 
 def tokenized_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
