@@ -56,8 +56,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four of five folds."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, table(spark, data_dir, "labels").where(_fold(5) != 0))
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

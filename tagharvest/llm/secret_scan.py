@@ -68,7 +68,8 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
 
 def dictionary(docs: DataFrame) -> frozenset[str]:
     """Words that several texts of a bounded, hash-chosen sample use."""
-    sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(DICTIONARY_TEXTS)
+    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_TEXTS)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("w"))
     return frozenset(r["w"] for r in words.where("length(w) >= 3").groupBy("w").count().where(f"count >= {DICTIONARY_MIN}").collect())
 

@@ -212,18 +212,20 @@ class ToxicityModel:
         return found
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``labelled(text, toxic)``: at most ``SAMPLE_TOXIC`` texts labelled 1 and
-    ``SAMPLE_CLEAN`` labelled 0, chosen by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks.
 
-    Null labels and texts are skipped and repeated texts count once.  With labels of one kind
-    only, every text scores the share of that kind.
+    At most ``SAMPLE_TOXIC`` labels of 1 and ``SAMPLE_CLEAN`` of 0 are used, chosen by a hash of
+    the doc_id.  Null labels and texts are skipped and repeated texts count once.  With labels
+    of one kind only, every text scores the share of that kind.
     """
-    texts = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("h")).where("text is not null")
-    sample = [
-        texts.where(F.col("toxic") == label).orderBy("h").limit(most) for label, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
+    order = F.xxhash64("doc_id")
+    chosen = [
+        labels.where(F.col("toxic") == label).select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(order, "doc_id").limit(most)
+        for label, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
     ]
-    rows = pd.concat([s.toPandas() for s in sample]).drop_duplicates("h").sort_values(["h", "toxic"])
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = sample.toPandas().drop_duplicates("text").sort_values(["doc_id", "text"])
     return ToxicityModel(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
 
 
