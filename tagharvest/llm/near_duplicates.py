@@ -5,7 +5,7 @@
 3. Representatives sharing a signature band are compared with the band bucket's smallest
    member first.  Its confirmed links already join most of a large group.
 4. Only members of a bucket that are still in different components are then compared with
-   each other, in bounded blocks, first by signature and then by full set.
+   each other, in bounded blocks, first by a closer estimate and then by full set.
 5. Components of the confirmed links decide which document of each group stays.
 """
 
@@ -27,9 +27,10 @@ SIMILARITY_PERCENT = 75
 # A pair at 75 % similarity shares a band with probability 1 - (1 - 0.75^5)^32 = 0.9998.
 BANDS = 32
 BAND_ROWS = 5
-# Signature agreement below which a pair is not confirmed on its full sets: 4.4 standard
-# deviations under 75 % for 160 minima.
-MIN_AGREEMENT = 96
+# Minima of this many bins of one hash estimate similarity closely enough to leave out most
+# pairs under 75 %: the deviation is below 2 %, and the margin covers sets of a few shingles.
+BINS = 1024
+MIN_ESTIMATE = 0.66
 BLOCK_ROWS = 2048
 
 _RANDOM = np.random.default_rng(20240229)
@@ -66,6 +67,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return minima
 
 
+def bin_minima(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the smallest shingle hash in each of ``BINS`` bins; 0 marks an empty bin."""
+    minima = np.zeros(BINS, np.uint8)
+    largest_first = shingles[::-1]
+    minima[largest_first % np.uint64(BINS)] = (largest_first >> np.uint64(20)) % np.uint64(255) + np.uint64(1)
+    return minima
+
+
 def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_set(text) for text in batch["text"]]
@@ -81,7 +90,14 @@ def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
+        sets = [shingle_set(text) for text in batch["text"]]
+        yield pd.DataFrame(
+            {
+                "doc_id": batch["doc_id"],
+                "shingles": [s.view(np.int64) for s in sets],
+                "bins": [bin_minima(s).tobytes() for s in sets],
+            }
+        )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -98,32 +114,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of every row of bin minima in ``a`` with every row in ``b``."""
+    result = np.empty((len(a), len(b)), np.float32)
+    step = max(1, 2**22 // (len(b) * BINS))
+    for k in range(0, len(a), step):
+        x, y = a[k : k + step, None, :], b[None, :, :]
+        used = np.count_nonzero(x | y, axis=2)
+        result[k : k + step] = (np.count_nonzero(x == y, axis=2) - (BINS - used)) / np.maximum(used, 1)
+    return result
+
+
 def _block_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of a bucket block in different components whose signatures agree enough.
+    """Pairs of a bucket block in different components that look similar enough.
 
     A pair that already met in an earlier band is left to that band's bucket.
     """
     for rows in key_runs(batches, ["bucket", "low", "high"]):
-        low, high = rows["low"].iat[0], rows["high"].iat[0]
-        left = rows[rows["block"] == low]
-        right = rows[rows["block"] == high]
-        minima = [np.frombuffer(b"".join(r["minima"]), np.uint32).reshape(len(r), -1) for r in (left, right)]
-        if not len(left) or not len(right):
+        sides = [rows[rows["block"] == rows[side].iat[0]] for side in ("low", "high")]
+        if not len(sides[0]) or not len(sides[1]):
             continue
-        agreed = np.zeros((len(left), len(right)), np.uint8)
-        for k in range(minima[0].shape[1]):
-            agreed += minima[0][:, k, None] == minima[1][None, :, k]
-        wanted = (agreed >= MIN_AGREEMENT) & (left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :])
-        if low == high:
+        component = [side["component"].to_numpy() for side in sides]
+        wanted = component[0][:, None] != component[1][None, :]
+        if rows["low"].iat[0] == rows["high"].iat[0]:
             wanted = np.triu(wanted, 1)
-        i, j = np.nonzero(wanted)
-        band = int(rows["band"].iat[0])
-        earlier = np.zeros(len(i), bool)
-        for b in range(band):
-            part = slice(b * BAND_ROWS, (b + 1) * BAND_ROWS)
-            earlier |= (minima[0][i, part] == minima[1][j, part]).all(axis=1)
-        i, j = i[~earlier], j[~earlier]
-        yield pd.DataFrame({"a": left["doc_id"].to_numpy()[i], "b": right["doc_id"].to_numpy()[j]})
+        bins = [np.frombuffer(b"".join(side["bins"]), np.uint8).reshape(-1, BINS) for side in sides]
+        i, j = np.nonzero(wanted & (estimated_similarity(*bins) >= MIN_ESTIMATE))
+        if len(i):
+            earlier = [np.stack(side["buckets"].to_numpy())[:, : rows["band"].iat[0]] for side in sides]
+            first = ~(earlier[0][i] == earlier[1][j]).any(axis=1)
+            ids = [side["doc_id"].to_numpy() for side in sides]
+            yield pd.DataFrame({"a": ids[0][i[first]], "b": ids[1][j[first]]})
 
 
 def _sizes_fit(a: str, b: str) -> str:
@@ -150,7 +171,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_classes",
     )
     keys = [F.xxhash64(F.lit(b), F.substring("minima", 4 * BAND_ROWS * b + 1, 4 * BAND_ROWS)) for b in range(BANDS)]
-    bands = classes.select("doc_id", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    in_buckets = classes.select("doc_id", "n_shingles", F.array(*keys).alias("buckets"))
+    bands = in_buckets.select("doc_id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
     buckets = (
         bands.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
@@ -159,7 +181,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stage(bands.join(buckets, "bucket"), "band_members")
 
     candidates = members.select("doc_id").distinct()
-    sets = stage(docs.join(candidates, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+    sets = stage(
+        docs.join(candidates, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, shingles array<long>, bins binary"),
+        "shingle_sets",
+    )
     sets = sets.dropDuplicates(["doc_id"]) if _repeats_ids(sets) else sets
 
     to_hub = (
@@ -175,11 +200,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     blocked = (
         placed.join(open_buckets, "bucket", "left_semi")
-        .join(classes.select("doc_id", "minima"), "doc_id")
+        .join(in_buckets.select("doc_id", "buckets"), "doc_id")
+        .join(sets.select("doc_id", "bins"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "band", "component", "doc_id", "minima")
+                "block", "band", "component", "doc_id", "buckets", "bins")
     )
     rest = (
         blocked.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
