@@ -84,63 +84,83 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Decide how many words of each row of ``docs(doc_id, source, size, ...)`` the mix takes.
+def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Targets of all sources, and where the taken words of each of their shards end.
 
-    Returns the input columns and ``source_size, target, taken``.  ``taken`` counts repeats and
-    is at most ``MAX_REPEATS`` times ``size``.  A null source is a source of its own; rows of
-    size 0 take nothing; rows that repeat a doc_id count each.  Other input columns must not
-    bear the names of the added ones.
+    The second table has, per ``source`` and ``shard``, the number of whole ``passes`` over the
+    shard, and for the rest the ``last`` hash in seeded order that is taken with the ``part`` of
+    its words.  Both tables are small: they have no row per document.
     """
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    docs = docs.select("source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     total_blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long")
-    targets = stage(
-        apportion(source_targets(sources), "target", total_blocks, [], ["source"]).withColumnRenamed("quota", "blocks"),
+    sources = stage(
+        apportion(source_targets(sizes), "target", total_blocks, [], ["source"])
+        .withColumn("shards", F.ceil(F.col("documents") / SHARD_DOCUMENTS)),
         "source_blocks",
+    ).withColumnRenamed("quota", "blocks")
+    rows = _with_shard(docs, sources).groupBy("source", "shard", "blocks", "key").agg(F.sum("size").alias("size"))
+    shards = rows.groupBy("source", "shard", "blocks").agg(F.sum("size").cast("double").alias("shard_size"))
+    quotas = apportion(shards, "shard_size", F.col("blocks"), ["source"], ["shard"]).select(
+        F.col("source").alias("_source"), F.col("shard").alias("_shard"), F.col("shard_size").cast("long").alias("shard_size"), "quota"
     )
-    shards_of = F.ceil(F.col("documents") / SHARD_DOCUMENTS)
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    rows = (
-        docs.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_order", key).withColumn("_shard", F.pmod(key, shards_of))
-    )
-    names = ["_source", "_shard"]
-    shards = rows.groupBy(*names, "blocks").agg(F.sum("size").cast("double").alias("_shard_size"))
-    quotas = (
-        apportion(shards, "_shard_size", F.col("blocks"), ["_source"], ["_shard"])
-        .select(F.col("_source").alias("_s"), F.col("_shard").alias("_n"), "_shard_size", "quota")
+    words = F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("shard_size"))
+    whole = F.nullif(F.col("shard_size"), F.lit(0))
+    in_order = Window.partitionBy("source", "shard").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (
+        rows.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
+        .withColumn("passes", F.coalesce(F.floor(words / whole), F.lit(0)))
+        .withColumn("left", F.coalesce(words % whole, F.lit(0)) - F.sum("size").over(in_order) + F.col("size"))
+        .groupBy("source", "shard", "passes")
+        .agg(F.max(F.when(F.col("left") > 0, F.struct("key", "left", "size"))).alias("end"))
+        .select("source", "shard", "passes", F.col("end.key").alias("last"),
+                F.least(F.col("end.left") / F.nullif(F.col("end.size"), F.lit(0)), F.lit(1.0)).alias("part"))
     )
-    words = F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("_shard_size")).cast("long")
-    size = F.col("_shard_size").cast("long")
-    before = F.sum("size").over(Window.partitionBy(*names).orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return sources.select("source", "source_size", "target", "blocks", "shards"), stage(ends, "shard_ends")
+
+
+def _with_shard(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join rows that have ``source`` and ``key`` to their source's plan and number their shard."""
+    named = sources.withColumnRenamed("source", "_source")
+    joined = docs.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return joined.withColumn("shard", F.pmod("key", "shards"))
+
+
+def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """Decide how many words of each row of ``docs(doc_id, source, size)`` the mix takes.
+
+    Returns these columns and ``source_size, target, taken``, and ``row`` if there is one, for
+    other columns.  ``taken`` counts repeats and is at most ``MAX_REPEATS`` times ``size``.  A
+    null source is a source of its own; rows of size 0 take nothing; rows that repeat a doc_id
+    count each and are taken alike.
+    """
+    sources, ends = mix_plan(docs, seed)
+    ends = ends.withColumnsRenamed({"source": "_source", "shard": "_shard"})
+    rest = F.when(F.col("key") < F.col("last"), F.col("size")).when(F.col("key") == F.col("last"), F.floor(F.col("size") * F.col("part") + 1e-6))
     return (
-        rows.join(quotas, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_n")))
-        .withColumn("_words", words)
-        .withColumn("_passes", F.when(size > 0, F.floor(F.col("_words") / size)).otherwise(0))
-        .withColumn("_before", before)
-        .withColumn("_part", F.least(F.col("size"), F.greatest(F.col("_words") - F.col("_passes") * size - F.col("_before"), F.lit(0))))
-        .withColumn("taken", (F.col("_passes") * F.col("size") + F.col("_part")).cast("long"))
+        _with_shard(docs.withColumn("key", F.xxhash64(F.lit(seed), "doc_id")), sources)
+        .join(ends, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
+        .withColumn("taken", (F.col("passes") * F.col("size") + F.coalesce(rest, F.lit(0))).cast("long"))
         .select(*docs.columns, "source_size", "target", "taken")
     )
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: ``docs`` with each document as often as it is taken.
+    """The mix itself: ``docs(doc_id, text, source, ...)`` with each document as often as taken.
 
     A repeated document is a repeated row.  The document at the end of a shard's quota is cut
-    after the last word taken; its white space is unchanged.  Any columns are allowed.
+    after the last word taken; its white space is unchanged.  Any further columns are allowed.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
-    taken = mix(rows, seed)
-    part = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
+    taken = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row")), seed)
+    size = F.nullif(F.col("size"), F.lit(0))
+    taken = taken.withColumn("_whole", F.coalesce(F.floor(F.col("taken") / size), F.lit(0)).cast("int")).withColumn(
+        "_part", F.coalesce(F.col("taken") % size, F.lit(0)).cast("int")
+    )
     # split before white space that follows a word, so that every piece holds one word
     pieces = F.split(F.col("row.text"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(pieces, 1, part.cast("int")), "")
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    copies = F.concat(
-        F.array_repeat(F.lit(False), whole), F.when(part > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    )
+    cut = F.array_join(F.slice(pieces, 1, F.col("_part")), "")
+    is_cut = F.concat(F.array_repeat(F.lit(False), F.col("_whole")), F.array_repeat(F.lit(True), F.signum("_part").cast("int")))
     text = F.when(F.col("_cut"), cut).otherwise(F.col("row.text"))
-    return taken.withColumn("_cut", F.explode(copies)).select(
+    return taken.withColumn("_cut", F.explode(is_cut)).select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     )
