@@ -213,4 +213,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame([model.predict(t) for t in text], columns=["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predicted("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    # marked so that a later filter on the prediction doesn't run the model a second time
+    once = predicted.asNondeterministic()
+    return docs.select(*kept, once("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
