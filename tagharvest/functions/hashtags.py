@@ -18,7 +18,7 @@ WORD_CLASS = r"[\p{L}\p{M}\p{N}_]"
 # literal '#' and looks behind it afterwards, so positions without a '#' fail at once.
 HASHTAG_PATTERN = r"#(?<!" + WORD_CLASS + r"#)(" + WORD_CLASS + r"+)"
 # A normalized keyword: one or more word characters only.
-KEYWORD_PATTERN = r"^" + WORD_CLASS + r"+$"
+KEYWORD_PATTERN = r"^" + WORD_CLASS + r"+\z"
 
 
 def normalize_keyword(keyword: str) -> str:

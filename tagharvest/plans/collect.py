@@ -58,29 +58,33 @@ def collect_posts(
 def collect_keyword_run(
     posts: DataFrame,
     keyword: str,
-    run_date: _dt.date | str,
+    run_date: _dt.date | str | None = None,
     landing: str | None = None,
     lang: str = config.DEFAULT_LANG,
     cap: int = config.DEFAULT_CAP,
+    since_id: int | None = None,
 ) -> DataFrame:
-    """One keyword for one run date, as the scheduler calls the collect job."""
-    return collect_posts(posts, [H.normalize_keyword(keyword)], lang=lang, since=run_date, cap=cap, landing=landing)
+    """One keyword from one run date, or above one post id, as the scheduler calls the job."""
+    return collect_posts(posts, [H.normalize_keyword(keyword)], lang=lang, since=run_date, since_id=since_id, cap=cap, landing=landing)
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``python -m tagharvest.plans.collect KEYWORD RUN_DATE --archive PATH --landing PATH``."""
-    parser = argparse.ArgumentParser(description="Collect one keyword for one run date into landing.")
+    """``python -m tagharvest.plans.collect KEYWORD [RUN_DATE] [--since-id ID] --archive PATH --landing PATH``."""
+    parser = argparse.ArgumentParser(description="Collect one keyword from a run date or post id on into landing.")
     parser.add_argument("keyword")
-    parser.add_argument("run_date", type=_dt.date.fromisoformat)
+    parser.add_argument("run_date", type=_dt.date.fromisoformat, nargs="?")
+    parser.add_argument("--since-id", type=int, help="collect only posts with a higher id")
     parser.add_argument("--archive", required=True, help="Parquet archive of raw posts")
     parser.add_argument("--landing", required=True, help="landing dataset to append to")
     parser.add_argument("--lang", default=config.DEFAULT_LANG)
     parser.add_argument("--cap", type=int, default=config.DEFAULT_CAP)
     args = parser.parse_args(argv)
+    if args.run_date is None and args.since_id is None:
+        parser.error("give a run date or --since-id")
     keyword = H.normalize_keyword(args.keyword)
     spark = get_session(f"collect-{keyword}")
     posts = storage.read_posts(spark, args.archive)
-    collect_keyword_run(posts, keyword, args.run_date, landing=args.landing, lang=args.lang, cap=args.cap)
+    collect_keyword_run(posts, keyword, args.run_date, landing=args.landing, lang=args.lang, cap=args.cap, since_id=args.since_id)
     return 0
 
 

@@ -1,8 +1,8 @@
 """Keep a table of unique posts keyed by id up to date with newly fetched posts.
 
-The table is Parquet partitioned by a hash bucket of the id.  A merge rewrites only the
-buckets the new batch touches: their current rows minus the batch's ids, plus the batch's
-latest fetch of each id.  The new bucket contents are written to a staging folder first and
+The table is Parquet partitioned by id range.  Ids grow with time, so a batch of recent posts
+touches only recent ranges.  A merge rewrites only those: their current rows minus the batch's
+ids, plus the batch's latest fetch of each id.  The new bucket contents are written to a staging folder first and
 only then swapped in with dynamic partition overwrite, so the target is never read and
 overwritten by the same job.  Merging the same batch twice changes nothing.
 """
@@ -16,21 +16,23 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tagharvest import schemas
 from tagharvest.operators.search import latest_by_id
 
-BUCKET = "id_bucket"
+BUCKET = "id_range"
+# Ids that agree above this many low bits share a partition: about 25 days of posts.
+RANGE_BITS = 53
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, F.shiftright("id", RANGE_BITS).cast("int"))
 
 
 def _stored_schema(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(BUCKET, IntegerType())])
 
 
-def create_table(posts: DataFrame, target: str, buckets: int = 64) -> None:
+def create_table(posts: DataFrame, target: str) -> None:
     """Write the initial table: one row per id, its latest fetch."""
     latest = latest_by_id(posts).select(*posts.columns)
-    _bucketed(latest, buckets).hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(target)
+    _bucketed(latest).hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(target)
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType = schemas.RAW_POST) -> DataFrame:
@@ -42,12 +44,13 @@ def merge_by_id(
     target: str,
     batch: DataFrame,
     staging: str,
-    buckets: int = 64,
     schema: StructType = schemas.RAW_POST,
 ) -> None:
     """Upsert ``batch`` into ``target``: matched ids take the batch's latest fetch, new ids are
     inserted, ids absent from the batch stay as they are."""
-    incoming = _bucketed(latest_by_id(batch).select(*schema.fieldNames()), buckets)
+    reduced = f"{staging.rstrip('/')}-batch"
+    _bucketed(latest_by_id(batch).select(*schema.fieldNames())).write.mode("errorifexists").parquet(reduced)
+    incoming = spark.read.schema(_stored_schema(schema)).parquet(reduced)
     current = spark.read.schema(_stored_schema(schema)).parquet(target)
     touched = incoming.select(BUCKET).distinct()
     kept = current.join(touched, BUCKET, "left_semi").join(incoming.select("id"), "id", "left_anti")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagharvest import schemas
@@ -18,11 +19,15 @@ def read_posts(spark: SparkSession, path: str, format: str = "parquet", schema:
     """Archived search results with their nested author, read with a declared schema.
 
     JSON is read in FAILFAST mode: a malformed line is an error here (use
-    :mod:`tagharvest.sources.payloads` to set bad lines aside instead).
+    :mod:`tagharvest.sources.payloads` to set bad lines aside instead).  Other formats must
+    have every declared column, since a missing one would read as null.
     """
     reader = spark.read.schema(schema)
     if format == "json":
         return reader.option("mode", "FAILFAST").json(path)
+    missing = set(schema.fieldNames()) - set(spark.read.format(format).load(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return reader.format(format).load(path)
 
 
@@ -69,8 +74,13 @@ def write_delivery(df: DataFrame, path: str, mode: str = "replace", files: int |
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The delivery dataset with its declared schema; ``hashtag`` stays a string ('007')."""
-    return spark.read.schema(schemas.DELIVERY).parquet(path)
+    """The delivery dataset with its declared schema; ``hashtag`` stays as written ('007', '')."""
+    return with_empty_hashtags(spark.read.schema(schemas.DELIVERY).parquet(path))
+
+
+def with_empty_hashtags(df: DataFrame) -> DataFrame:
+    """Undo Spark's storing of an empty partition value as null; a hashtag is never null."""
+    return df.withColumn("hashtag", F.coalesce("hashtag", F.lit(""))) if "hashtag" in df.columns else df
 
 
 def compact(spark: SparkSession, source: str, target: str, schema: StructType, files: int = 5) -> DataFrame:

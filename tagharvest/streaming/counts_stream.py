@@ -1,16 +1,10 @@
 """Live daily keyword counts from the archive stream, with late rows set aside.
 
 A row is late when it has no creation time or reached the archive more than seven days after
-it was written; late rows go to a quarantine and are not counted.  On-time rows that qualify
-are deduplicated per (keyword, UTC day, post id) in the state store, then each micro-batch
-adds its new distinct posts per (keyword, day) to a table of per-batch counts; the live
-counts are the sum over batches.
-
-The dedupe state is evicted by a watermark on the day: an on-time row's day starts at most
-eight days before its arrival (seven days of lateness plus up to one day from truncating to
-the day), so with ``watermark`` above eight days plus the stream's arrival jitter, no on-time
-row is ever dropped while state stays bounded.  The default of ten days allows two days of
-jitter.
+it was written; late rows go to a quarantine and are not counted.  Each micro-batch adds the
+distinct (keyword, UTC day, post id) keys of its on-time rows to a key table partitioned by
+day, then recounts only the days it touched.  Files may arrive in any order: no row is dropped
+for being behind others, and a replayed batch adds keys that count once.
 """
 
 from __future__ import annotations
@@ -26,7 +20,8 @@ from tagharvest.functions import dates
 from tagharvest.functions import hashtags as H
 
 LATE_AFTER_SECONDS = 7 * 86400
-COUNT_DELTAS = "hashtag string, window_start timestamp, window_end timestamp, posts bigint, batch_id bigint"
+KEYS = "hashtag string, id bigint, day date"
+COUNTS = "hashtag string, window_start timestamp, window_end timestamp, posts bigint, day date"
 QUARANTINE = "id bigint, created_at timestamp, fetched_at timestamp, delay_seconds bigint"
 
 
@@ -56,7 +51,7 @@ def on_time_matches(stream: DataFrame, keywords: Iterable[str], lang: str) -> Da
     on_time = stream.filter(~is_late(stream) & (F.col("lang") == F.lit(lang)))
     return on_time.select(
         "id",
-        dates.midnight_utc_of(day).alias("window_start"),
+        day.alias("day"),
         F.explode(H.matched_keywords(F.col("full_text"), keywords)).alias("hashtag"),
     )
 
@@ -67,43 +62,32 @@ def start_counts_stream(
     checkpoint: str,
     keywords: Iterable[str] = config.HEALTH_KEYWORDS,
     lang: str = config.DEFAULT_LANG,
-    watermark: str = "10 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain per-batch distinct-post counts per (keyword, UTC day) under ``counts``."""
-    unique = (
-        on_time_matches(stream, keywords, lang)
-        .withWatermark("window_start", watermark)
-        .dropDuplicates(["hashtag", "window_start", "id"])
-    )
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    """Maintain distinct-post counts per (keyword, UTC day) under ``counts``."""
+    root = counts.rstrip("/")
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        found = f"{root}/batches/{batch_id}"
+        batch.distinct().write.mode("overwrite").parquet(found)
+        new = spark.read.schema(KEYS).parquet(found)
+        new.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(f"{root}/keys")
+        # the join on the partition column prunes the key table to the touched days
+        keys = spark.read.schema(KEYS).parquet(f"{root}/keys").join(new.select("day").distinct(), "day", "left_semi")
+        start = dates.midnight_utc_of(F.col("day"))
         (
-            batch.groupBy("hashtag", "window_start")
-            .agg(F.count("*").alias("posts"))
-            .select(
-                "hashtag",
-                "window_start",
-                (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
-                "posts",
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            .write.partitionBy("batch_id")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(counts)
+            keys.groupBy("hashtag", "day").agg(F.count_distinct("id").alias("posts"))
+            .select("hashtag", start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "posts", "day")
+            .hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").parquet(f"{root}/counts")
         )
 
-    writer = unique.writeStream.foreachBatch(add_batch).outputMode("append").option("checkpointLocation", checkpoint)
+    writer = on_time_matches(stream, keywords, lang).writeStream.foreachBatch(recount).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """Live counts: the per-batch counts summed per (keyword, day)."""
-    return (
-        spark.read.schema(COUNT_DELTAS)
-        .parquet(counts)
-        .groupBy("hashtag", "window_start", "window_end")
-        .agg(F.sum("posts").cast("bigint").alias("posts"))
-    )
+    """Live counts per (keyword, day)."""
+    return spark.read.schema(COUNTS).parquet(f"{counts.rstrip('/')}/counts").drop("day")

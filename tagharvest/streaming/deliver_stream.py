@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tagharvest import schemas
 from tagharvest.operators import transforms
-from tagharvest.sources import catalog
+from tagharvest.sources import catalog, storage
 
 INCREMENTAL = StructType(
     [f for f in schemas.DELIVERY.fields if f.name != "hashtag"]
@@ -37,6 +37,16 @@ def register_incremental_table(spark: SparkSession, delivery: str, database: str
     return f"{database}.{table}"
 
 
+def register_batch(spark: SparkSession, table: str, batch_id: int, hashtags: list[str]) -> None:
+    """Register the partitions of one batch, whose number doesn't grow with earlier batches."""
+    if hashtags:
+        # an empty value is stored, and so registered, as null
+        values = ["NULL" if not h else "'" + h.replace("\\", "\\\\").replace("'", "\\'") + "'" for h in hashtags]
+        parts = " ".join(f"PARTITION (hashtag = {v}, batch_id = {batch_id})" for v in values)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(table)
+
+
 def start_incremental_delivery(
     landing: DataFrame,
     delivery: str,
@@ -55,7 +65,7 @@ def start_incremental_delivery(
             .parquet(delivery)
         )
         if table is not None:
-            catalog.sync_partitions(batch.sparkSession, table)
+            register_batch(batch.sparkSession, table, batch_id, [r.hashtag for r in batch.select("hashtag").distinct().collect()])
 
     writer = landing.writeStream.foreachBatch(deliver_batch).option("checkpointLocation", checkpoint or checkpoint_of(delivery))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -64,7 +74,7 @@ def start_incremental_delivery(
 
 def read_incremental(spark: SparkSession, delivery: str) -> DataFrame:
     """The delivered rows, 13 columns with hashtag last (``batch_id`` dropped)."""
-    return spark.read.schema(INCREMENTAL).parquet(delivery).select(*schemas.DELIVERY_COLUMNS)
+    return storage.with_empty_hashtags(spark.read.schema(INCREMENTAL).parquet(delivery)).select(*schemas.DELIVERY_COLUMNS)
 
 
 def deliver_incremental(

@@ -1,4 +1,4 @@
-"""Session helpers: input spreading, the session configuration, the shared work folder."""
+"""Session helpers: input reading, the session configuration, the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,14 +7,9 @@ from tagharvest.jobs import tables
 from tagharvest.session import session_conf
 
 
-def test_single_split_input_is_spread_over_all_cores(spark, mid_dir):
-    raw = tables.raw_posts(spark, mid_dir)
-    assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
-def test_many_split_input_passes_unchanged(spark):
-    df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(df) is df
+def test_reading_the_archive_adds_no_shuffle(spark, mid_dir):
+    plan = tables.raw_posts(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
 
 
 def test_session_conf_enables_adaptive_skew_handling_and_group_limit():
