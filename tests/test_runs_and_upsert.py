@@ -46,3 +46,28 @@ def test_merging_a_batch_again_changes_nothing(spark, mid_dir):
     once = Counter(spark_rows(upsert_plan.read_table(spark, target)))
     upsert_plan.merge_by_id(spark, target, later, config.scratch_path(spark, "s2"))
     assert Counter(spark_rows(upsert_plan.read_table(spark, target))) == once
+
+
+@pytest.mark.parametrize("prune_limit", [0, 100])
+def test_runs_with_tight_caps_and_id_bounds(spark, prune_limit):
+    """Against plain Python, on made-up posts and runs that share keywords."""
+    import datetime as dt
+    import random
+
+    from tagharvest import schemas
+
+    rnd = random.Random(3)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    ids = rnd.sample(range(1000), 300)
+    posts = [(i, start + dt.timedelta(hours=rnd.randrange(2400)), start, rnd.choice(["pt", "es"]), rnd.choice(["#gripe", "#asma #gripe", "-"]), (i, "u", None, None, 1, 1, 1)) for i in ids]
+    schedule = [
+        (n, rnd.choice(["gripe", "#ASMA"]), rnd.choice(["pt", "es"]), dt.date(2024, rnd.randint(1, 4), 1), rnd.choice([None, 300, 700]), rnd.choice([1, 3, 20]), None, start)
+        for n in range(40)
+    ]
+    runs_table = spark.createDataFrame(schedule, schemas.SEARCH_RUN)
+    got = run_plan.collect_runs(spark.createDataFrame(posts, schemas.RAW_POST), runs_table, prune_limit=prune_limit)
+    want = Counter()
+    for n, keyword, lang, day, since, cap, *_ in schedule:
+        fits = [p[0] for p in posts if p[3] == lang and keyword.strip("#").lower() in p[4] and p[1].date() >= day and p[0] > (since or -1)]
+        want.update((n, i) for i in sorted(fits)[-cap:])
+    assert Counter((r.run_id, r.user_id) for r in got.collect()) == want

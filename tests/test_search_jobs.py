@@ -20,6 +20,7 @@ CASES = [
     (search.dedupe_raw_posts, search.DEDUPE_RAW_POSTS_SQL),
     (collect.collect_posts, collect.COLLECT_POSTS_SQL),
     (collect.collect_keyword_run, collect.COLLECT_KEYWORD_RUN_SQL),
+    (collect.collect_keyword_since_id, collect.COLLECT_KEYWORD_SINCE_ID_SQL),
 ]
 
 
