@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagharvest import config
 from tagharvest.jobs import tables
 from tagharvest.operators import approx
 
@@ -13,6 +14,13 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_authors(tables.delivered_posts(spark, data_dir))
 
 
+def quarterly_authors_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per hashtag and quarter, from a stored table of monthly sketches."""
+    path = config.scratch_path(spark, "author-sketches")
+    approx.author_sketches(tables.delivered_posts(spark, data_dir)).write.parquet(path)
+    return approx.quarterly_authors(spark.read.parquet(path))
+
+
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags carried by at least about 1% of a month's posts, with their post counts."""
     return approx.top_hashtags_share(tables.raw_posts(spark, data_dir))

@@ -15,6 +15,7 @@ from tagharvest.jobs import tables
 from tagharvest.jobs.sql_snippets import KEYWORDS
 from tagharvest.plans import collect as collect_plan
 from tagharvest.plans import deliver as plan
+from tagharvest.plans import monthly
 from tagharvest.sources import catalog, storage
 
 DATABASE = "tagharvest"
@@ -73,6 +74,22 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date: str = "2024-03-01"
     return catalog.read_table(spark, name)
 
 
+def monthly_run_on_paths(spark: SparkSession, data_dir: str, run_dates: tuple[str, ...] = ("2024-05-01", "2024-06-01")) -> DataFrame:
+    """Scheduled months in order on new landing, delivery and table; the table after the last one."""
+    landing, delivery = config.scratch_path(spark, "landing"), config.scratch_path(spark, "delivery")
+    table = f"{DATABASE}.{config.unique_name('monthly')}"
+    for run_date in run_dates:
+        monthly.run_month(spark, tables.table_path(data_dir, "raw_posts"), landing, delivery, table, run_date)
+    return catalog.read_table(spark, table)
+
+
+def delivery_file_sizes(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
+    """Files, rows and bytes per hashtag of a delivery written by ``files`` tasks."""
+    delivery = config.scratch_path(spark, "delivery")
+    storage.write_delivery(tables.delivered_posts(spark, data_dir), delivery, files=files)
+    return storage.delivery_files(spark, delivery)
+
+
 def write_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the five keywords (no date bound), add date parts and write them by hashtag
     into a new delivery folder; read the 13 delivery columns back."""
@@ -132,6 +149,16 @@ UNION ALL {_DELIVERY_SELECT} FROM nl
 MONTHLY_RUN_SQL = _monthly_run_sql()
 
 
+def _monthly_run_on_paths_sql() -> str:
+    from tagharvest.jobs.collect import _collect_sql
+
+    runs = " UNION ALL ".join(f"({_collect_sql(KEYWORDS, day)})" for day in ("2024-05-01", "2024-06-01"))
+    return f"{_DELIVERY_SELECT} FROM ({runs})"
+
+
+MONTHLY_RUN_ON_PATHS_SQL = _monthly_run_on_paths_sql()
+
+
 def _write_delivery_sql() -> str:
     from tagharvest.jobs.collect import COLLECT_ALL_SQL
 

@@ -34,6 +34,19 @@ def approx_distinct_authors(delivery: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
+def quarterly_authors(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct authors per hashtag and quarter, from monthly sketches alone.
+
+    An author active in several months of a quarter counts once.
+    """
+    first_month = F.col("post_month") - (F.col("post_month") - 1) % 3
+    return (
+        sketches.groupBy("hashtag", F.make_date("post_year", first_month, F.lit(1)).alias("quarter"))
+        .agg(F.hll_union_agg("authors_sketch").alias("authors_sketch"))
+        .select("hashtag", "quarter", F.hll_sketch_estimate("authors_sketch").cast("double").alias("authors_estimate"))
+    )
+
+
 def top_hashtags_share(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """Hashtags used by at least ``min_share`` of a month's posts, with their post counts.
 

@@ -78,6 +78,17 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return with_empty_hashtags(spark.read.schema(schemas.DELIVERY).parquet(path))
 
 
+def delivery_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data files, rows and bytes of each hashtag's partition, as they lie on storage."""
+    per_file = (
+        read_delivery(spark, path)
+        .select("hashtag", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+        .groupBy("hashtag", "file", "size")
+        .agg(F.count("*").alias("rows"))
+    )
+    return per_file.groupBy("hashtag").agg(F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("size").alias("bytes"))
+
+
 def with_empty_hashtags(df: DataFrame) -> DataFrame:
     """Undo Spark's storing of an empty partition value as null; a hashtag is never null."""
     return df.withColumn("hashtag", F.coalesce("hashtag", F.lit(""))) if "hashtag" in df.columns else df

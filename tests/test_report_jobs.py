@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagharvest.jobs import analytics, quality
+from tagharvest.jobs import analytics, quality, watch
 from tests.sql_compare import assert_same_bag
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (analytics.next_since_ids, analytics.NEXT_SINCE_IDS_SQL),
     (analytics.keyword_month_gaps, analytics.KEYWORD_MONTH_GAPS_SQL),
     (analytics.retweet_share_per_hashtag, analytics.RETWEET_SHARE_PER_HASHTAG_SQL),
+    (watch.keyword_surge_days, watch.KEYWORD_SURGE_DAYS_SQL),
+    (watch.keyword_candidates, watch.KEYWORD_CANDIDATES_SQL),
     (quality.validate_raw_posts, quality.VALIDATE_RAW_POSTS_SQL),
     (quality.validate_landing, quality.VALIDATE_LANDING_SQL),
     (quality.validate_search_runs, quality.VALIDATE_SEARCH_RUNS_SQL),
