@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagharvest import config
 from tagharvest.jobs import tables
-from tagharvest.operators import approx
+from tagharvest.operators import approx, transforms
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_authors_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per hashtag and quarter, from a stored table of monthly sketches."""
     path = config.scratch_path(spark, "author-sketches")
-    approx.author_sketches(tables.delivered_posts(spark, data_dir)).write.parquet(path)
+    dated = transforms.add_date_parts(tables.delivered_posts(spark, data_dir))  # stored parts may be missing
+    approx.author_sketches(dated).write.parquet(path)
     return approx.quarterly_authors(spark.read.parquet(path))
 
 
