@@ -60,3 +60,28 @@ def test_stream_commands_run_to_completion_and_restart(spark, mid_dir, tmp_path)
     landed = spark.read.parquet(landing).count()
     assert landed > 0
     assert deliver_stream.read_incremental(spark, delivery).count() == landed
+
+
+def test_monthly_run_creates_then_extends_and_rejects_an_incomplete_archive(spark, small_dir, tmp_path):
+    import pytest
+
+    from tagharvest import config
+    from tagharvest.plans import monthly
+    from tagharvest.sources import catalog, storage
+
+    landing, delivery, bad = (str(tmp_path / p) for p in ("landing", "delivery", "bad"))
+    table = f"tagharvest.{config.unique_name('monthly')}"
+    spark.read.parquet(f"{small_dir}/raw_posts.parquet").drop("lang").write.parquet(bad)
+
+    def run(archive, run_date):
+        monthly.main([run_date, "gripe", "--archive", archive, "--landing", landing, "--delivery", delivery, "--table", table])
+
+    with pytest.raises(ValueError, match="lang"):
+        run(bad, "2024-05-01")
+    assert not (tmp_path / "landing").exists()
+    sizes = []
+    for run_date in ("2024-05-01", "2024-06-01"):
+        run(f"{small_dir}/raw_posts.parquet", run_date)
+        sizes.append(catalog.read_table(spark, table).count())
+        assert sizes[-1] == storage.read_landing(spark, landing).count()
+    assert 0 < sizes[0] < sizes[1]
