@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -86,15 +85,6 @@ SEARCH_RUN = StructType(
     ]
 )
 
-RUN_STATUS = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("status", StringType()),
-        StructField("recorded_at", TimestampType()),
-        StructField("is_rerun", BooleanType()),
-    ]
-)
-
 LANDING_COLUMNS = [f.name for f in LANDING.fields]
 DELIVERY_COLUMNS = [f.name for f in DELIVERY.fields]
 FLAT_COLUMNS = [f.name for f in FLAT_POST.fields]
