@@ -26,9 +26,11 @@ TREES, DEPTH = 40, 6
 # Texts that the dictionary is read from, and how many of them must use a word.
 DICTIONARY_TEXTS, DICTIONARY_MIN = 2000, 3
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.@:=-])[A-Za-z0-9_+/.@:-]{16,}={0,2}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.@:-])[A-Za-z0-9_+/.@:-]{16,}={0,2}")
 _ASSIGNED = re.compile(r"^[A-Za-z_]+[=:]+(?=.{12})")
 CREDENTIAL_WORDS = ("token", "secret", "key", "apikey", "api_key", "password", "passwd", "pwd", "auth", "bearer", "credential", "private")
+# A credential's name, alone or as part of a longer one, with "=" directly before the value.
+_DIRECT = rf"(?:^|[^A-Za-z]|[a-z](?=[A-Z]))(?i:{'|'.join(CREDENTIAL_WORDS)})(?:_\w*)?=$"
 HARMLESS_WORDS = ("example", "sample", "dummy", "test", "placeholder", "commit", "sha", "sha1", "sha256", "md5", "checksum", "digest", "uuid", "version")
 TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 FEATURES = (
@@ -59,7 +61,7 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
         covered / n,
         sum(c in "/.@:" for c in candidate) / n,
         float(bool(TEST_PATHS.search(path))),
-        float(any(w in CREDENTIAL_WORDS for w in near)),
+        float(any(w in CREDENTIAL_WORDS for name in near for w in (name, *name.split("_")))),
         float(any(w in HARMLESS_WORDS for w in near)),
         float(lead.rstrip("\"'").rstrip().endswith(("=", ":"))),
         float(lead.endswith(('"', "'"))),
@@ -97,11 +99,12 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
 def label_by_rules(findings: DataFrame) -> DataFrame:
     """Label the findings whose surroundings leave no doubt; the others get a null label.
 
-    A quoted value assigned to a credential's name is a secret.  Addresses, paths and strings
-    that follow a word for harmless hashes are not.
+    A value assigned to a credential's name is a secret if it is quoted or directly follows the
+    "=".  Addresses, paths and strings that follow a word for harmless hashes are not.
     """
     f = {name: F.col("features")[k] for k, name in enumerate(FEATURES)}
-    secret = (f["credential_near"] == 1) & (f["assigned"] == 1) & (f["quoted"] == 1) & (f["separators"] == 0)
+    quoted = (f["credential_near"] == 1) & (f["assigned"] == 1) & (f["quoted"] == 1)
+    secret = (quoted | F.col("before").rlike(_DIRECT)) & (f["separators"] == 0)
     harmless = F.col("candidate").rlike(r"@|://|^www\.|\.\w{2,4}$") | (f["harmless_near"] == 1) | (f["dictionary_cover"] > 0.6)
     return findings.withColumn("label", F.when(secret & ~harmless, 1.0).when(harmless, 0.0))
 

@@ -153,3 +153,15 @@ def test_secrets_are_found_and_replaced(spark):
     assert all(clean[n].text == "here token = \"[SECRET]\" ends, again [SECRET]" for n in range(30))
     assert all(clean[100 + n].text == rows[30 + n][1] for n in range(30))
     assert secret_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_secrets_directly_after_an_equals_sign(spark):
+    # Made-up credentials: hashes of row numbers.
+    key = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
+    forms = ["API_KEY={}", "export AWS_SECRET_ACCESS_KEY={}\nPORT=80", "see https://api.example.org/v1/list?page=2&token={}&sort=up", "accessToken={};"]
+    rows = [(n, f'here token = "{key(n)}" ends', "src") for n in range(300)]
+    rows += [(1000 + n, f"mail person.{n}@mail{n}.example.com now", "src") for n in range(300)]
+    rows += [(2000 + n, form.format(key(2000 + n)), ".env") for n, form in enumerate(forms)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.scan(docs)).collect()}
+    assert [clean[2000 + n] for n in range(len(forms))] == [form.format("[SECRET]") for form in forms]
