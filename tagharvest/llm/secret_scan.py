@@ -8,6 +8,7 @@ and the neighbouring words, and is trained from labelled findings.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log2
 
@@ -23,10 +24,12 @@ REPLACEMENT = "[SECRET]"
 # Bound on the labelled findings that the forest is fitted on, per label.
 MAX_LABELLED = 10_000
 TREES, DEPTH = 40, 6
-# Texts that the dictionary is read from, and how many of them must use a word.
-DICTIONARY_TEXTS, DICTIONARY_MIN = 2000, 3
+# A dictionary word is in at least this many texts, and in this share of them, so that the rare
+# letter runs of a very large corpus don't count as words.
+DICTIONARY_MIN, DICTIONARY_SHARE = 3, 1e-5
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.@:-])[A-Za-z0-9_+/.@:-]{16,}={0,2}")
+_WORD = re.compile(r"[^\W\d_]{3,}")
 _ASSIGNED = re.compile(r"^[A-Za-z_]+[=:]+(?=.{12})")
 CREDENTIAL_WORDS = ("token", "secret", "key", "apikey", "api_key", "password", "passwd", "pwd", "auth", "bearer", "credential", "private")
 # A credential's name, alone or as part of a longer one, with "=" directly before the value.
@@ -37,19 +40,19 @@ FEATURES = (
     "length", "digit_share", "upper_share", "transitions", "entropy", "dictionary_cover", "separators",
     "test_path", "credential_near", "harmless_near", "assigned", "quoted",
 )
-_FINDING = "doc_id long, start long, candidate string, before string, after string, features array<double>"
+_FOUND = "doc_id long, start long, candidate string, before string, after string, features array<double>, word string, texts long"
+_COLUMNS = [column.split()[0] for column in _FOUND.split(", ")]
 
 
 def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
 
-def features(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
-    """Numbers in the order of ``FEATURES``."""
+def features(candidate: str, before: str, after: str, path: str) -> list[float]:
+    """Numbers in the order of ``FEATURES``, without the dictionary's."""
     n = len(candidate)
     kinds = [_kind(c) for c in candidate]
     counts = [candidate.count(c) for c in set(candidate)]
-    covered = sum(len(w) for w in re.findall(r"[a-z]{3,}", candidate.lower()) if w in dictionary)
     near = re.findall(r"[a-z_0-9]+", before.lower())[-4:] + re.findall(r"[a-z_0-9]+", after.lower())[:2]
     lead = before.rstrip()
     return [
@@ -58,7 +61,6 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
         kinds.count(2) / n,
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
         -sum(c / n * log2(c / n) for c in counts),
-        covered / n,
         sum(c in "/.@:" for c in candidate) / n,
         float(bool(TEST_PATHS.search(path))),
         float(any(w in CREDENTIAL_WORDS for name in near for w in (name, *name.split("_")))),
@@ -68,32 +70,51 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
     ]
 
 
-def dictionary(docs: DataFrame) -> frozenset[str]:
-    """Words that several texts of a bounded, hash-chosen sample use."""
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_TEXTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-    words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("w"))
-    return frozenset(r["w"] for r in words.where("length(w) >= 3").groupBy("w").count().where(f"count >= {DICTIONARY_MIN}").collect())
-
-
-def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
-    """Every candidate in ``docs(doc_id, text, source)`` with its surroundings and features."""
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, path in zip(batch["doc_id"], batch["text"].fillna(""), batch["path"].fillna(""), strict=True):
-                for match in _CANDIDATE.finditer(text):
-                    found, start = match[0], match.start()
-                    name = _ASSIGNED.match(found)
-                    if name:
-                        found, start = found[name.end() :], start + name.end()
-                    if any(c.isdigit() for c in found) and any(c.isalpha() for c in found):
-                        before, after = text[max(0, start - 60) : start], text[match.end() : match.end() + 40]
-                        rows.append((doc_id, start, found, before, after, features(found, before, after, path, words)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "candidate", "before", "after", "features"])
-
-    return docs.select("doc_id", "text", F.col("source").cast("string").alias("path")).mapInPandas(find, _FINDING)
+def _candidates(text: str) -> tuple[list[re.Match], str]:
+    """Matches that hold letters and digits, and the text outside of them."""
+    matches, rest, at = [], [], 0
+    for match in _CANDIDATE.finditer(text):
+        if any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0]):
+            matches.append(match)
+            rest.append(text[at : match.start()])
+            at = match.end()
+    return matches, " ".join([*rest, text[at:]])
+
+
+def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of findings, and rows that tell how many texts of a batch use a word."""
+    for batch in batches:
+        rows, used = [], Counter()
+        for doc_id, text, path in zip(batch["doc_id"], batch["text"].fillna(""), batch["path"].fillna(""), strict=True):
+            matches, rest = _candidates(text)
+            used.update(set(_WORD.findall(rest.lower())))
+            for match in matches:
+                found, start = match[0], match.start()
+                name = _ASSIGNED.match(found)
+                if name:
+                    found, start = found[name.end() :], start + name.end()
+                if any(c.isdigit() for c in found) and any(c.isalpha() for c in found):
+                    before, after = text[max(0, start - 60) : start], text[match.end() : match.end() + 40]
+                    rows.append((doc_id, start, found, before, after, features(found, before, after, path), None, None))
+        yield pd.DataFrame(rows, columns=_COLUMNS)
+        yield pd.DataFrame([(None,) * 6 + (w, n) for w, n in used.items() if w.isascii()], columns=_COLUMNS)
+
+
+def find_candidates(docs: DataFrame) -> DataFrame:
+    """Every candidate in ``docs(doc_id, text, source)`` with its surroundings and features.
+
+    The dictionary holds the a-z words that enough of all texts use outside of candidates.
+    """
+    read = docs.select("doc_id", "text", F.col("source").cast("string").alias("path")).mapInPandas(_find, _FOUND)
+    found = stage(read.withColumn("key", F.monotonically_increasing_id()), "secret_candidates")
+    least = max(DICTIONARY_MIN, DICTIONARY_SHARE * docs.count())
+    words = found.where("word is not null").groupBy("word").agg(F.sum("texts").alias("n")).where(F.col("n") >= least).select("word")
+    findings = found.where("candidate is not null").drop("word", "texts")
+    parts = findings.select("key", F.explode(F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,}"), 0)).alias("word"))
+    covered = parts.join(words, "word").groupBy("key").agg(F.sum(F.length("word")).alias("covered"))
+    cover = F.coalesce("covered", F.lit(0)) / F.length("candidate")
+    whole = F.array_insert("features", FEATURES.index("dictionary_cover") + 1, cover)
+    return findings.join(covered, "key", "left").withColumn("features", whole).drop("key", "covered")
 
 
 def label_by_rules(findings: DataFrame) -> DataFrame:
@@ -130,7 +151,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     label.  Where there are not two kinds of label, only findings labelled 1 by rule are
     secrets.  Null texts have no findings; other columns are ignored.
     """
-    findings = stage(find_candidates(docs, dictionary(docs)), "secret_candidates")
+    findings = stage(find_candidates(docs), "secret_findings")
     ruled = label_by_rules(findings)
     forest = train(labelled if labelled is not None else ruled)
     if forest is None:

@@ -165,3 +165,16 @@ def test_secrets_directly_after_an_equals_sign(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     clean = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.scan(docs)).collect()}
     assert [clean[2000 + n] for n in range(len(forms))] == [form.format("[SECRET]") for form in forms]
+
+
+def test_dictionary_is_read_from_all_texts(spark):
+    # Made-up assignments: a name made of words that few of many texts use, and a hash.
+    secret = hashlib.sha1(b"1").hexdigest()
+    rows = [(n, f"plain text {n}") for n in range(20_000)] + [(30_000 + n, "The zebrafish keeper spoke.") for n in range(4)]
+    rows += [(40_000, 'token = "zebrafish_keeper_24"'), (40_001, f'token = "{secret}"')] + [(50_000 + n, f'x = "{"qzxv" * 4}{n}"') for n in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("src"))
+    found = {r.doc_id: r for r in secret_scan.label_by_rules(secret_scan.find_candidates(docs)).collect()}
+    cover = secret_scan.FEATURES.index("dictionary_cover")
+    assert found[40_000].label == 0 and found[40_000].features[cover] == pytest.approx(15 / 19)
+    assert found[40_001].label == 1 and len(found[40_001].features) == len(secret_scan.FEATURES)
+    assert found[50_000].features[cover] == 0
