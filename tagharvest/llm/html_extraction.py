@@ -35,6 +35,8 @@ CHROME_NAMES = re.compile(
     r"pagination|toolbar)(?![a-z])",
     re.I,
 )
+# Their class or id tells about the page or names a topic, not what the element is.
+NEVER_NAMED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"} | MAIN_TAGS
 CONTAINERS = {"body", "div", "section", "header", "ul", "ol", "dl", "table", "figure", "details"} | MAIN_TAGS | CHROME_TAGS
 BLOCKS = CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre", "hr",
@@ -44,10 +46,11 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "col", "are
 
 
 class _Element:
-    __slots__ = ("tag", "begin", "chrome", "main", "hashed")
+    __slots__ = ("tag", "begin", "chrome", "named", "main", "size", "hashed")
 
-    def __init__(self, tag: str, begin: int, chrome: bool, main: bool):
-        self.tag, self.begin, self.chrome, self.main = tag, begin, chrome, main
+    def __init__(self, tag: str, begin: int, chrome: bool, named: bool, main: bool):
+        self.tag, self.begin, self.chrome, self.named, self.main = tag, begin, chrome, named, main
+        self.size = 0  # characters of text that are not in an element left out by its tag
         self.hashed: list[int] = []  # one hash, known once the element ends
 
 
@@ -55,10 +58,12 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
     """Text blocks in page order, each with the hashes of the subtrees around it.
 
     Blocks in elements that are never content are left out.  If the page marks its article,
-    blocks outside of it are left out too, and only subtrees within it are hashed.
+    blocks outside of it are left out too, and only subtrees within it are hashed.  An element
+    around the article stays whatever its class says.
     """
     stack: list[_Element] = []
-    blocks: list[tuple[str, list[_Element], bool]] = []
+    blocks: list[tuple[str, list[_Element], int]] = []
+    around_first: dict[str, list[_Element]] = {}
     text: list[str] = []
     at = 0
 
@@ -67,7 +72,9 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
         text.clear()
         if joined and not any(e.chrome for e in stack):
             inner = next((k for k in range(len(stack), 0, -1) if stack[k - 1].main), 0)
-            blocks.append((joined, [e for e in stack[inner:] if e.tag != "body"], inner > 0))
+            blocks.append((joined, list(stack), inner))
+            for e in stack:
+                e.size += len(joined)
 
     def close(end: int) -> None:
         element = stack.pop()
@@ -83,8 +90,9 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
         if not tag:
             continue
         names = " ".join(_NAMED.findall(match[4] or "")) if match[4] and not match[2] else ""
-        chrome = tag in CHROME_TAGS or bool(names and CHROME_NAMES.search(names))
-        if tag in BLOCKS or chrome or any(e.tag == tag for e in stack if e.chrome):
+        named = bool(names and tag not in NEVER_NAMED and CHROME_NAMES.search(names))
+        chrome = tag in CHROME_TAGS
+        if tag in BLOCKS or chrome or named or any(e.tag == tag for e in stack if e.chrome or e.named):
             end_block()
         if match[2]:
             if any(e.tag == tag for e in stack):
@@ -94,15 +102,25 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
             continue
         if tag in BLOCKS and stack and stack[-1].tag == "p":
             close(match.start())
-        if (tag in CONTAINERS or chrome) and tag not in VOID:
+        if tag in ("main", "article", "h1"):
+            around_first.setdefault(tag, list(stack))
+        if (tag in CONTAINERS or chrome or named) and tag not in VOID:
             chrome = chrome or (tag == "header" and not any(e.main for e in stack))
-            stack.append(_Element(tag, match.start(), chrome, tag in MAIN_TAGS))
+            stack.append(_Element(tag, match.start(), chrome, named, tag in MAIN_TAGS))
     text.append(page[at:])
     end_block()
     while stack:
         close(len(page))
-    marked = any(main for *_, main in blocks)
-    return [(block, [e.hashed[0] for e in around]) for block, around, main in blocks if main or not marked]
+    total = sum(len(block) for block, *_ in blocks)
+    for tag, around in around_first.items():
+        for e in around:
+            # a comment or a teaser can be an article too, but doesn't hold most of the text
+            e.named = e.named and tag != "main" and 2 * e.size < total
+    blocks = [b for b in blocks if not any(e.named for e in b[1])]
+    marked = any(inner for *_, inner in blocks)
+    return [
+        (block, [e.hashed[0] for e in around[inner:] if e.tag != "body"]) for block, around, inner in blocks if inner or not marked
+    ]
 
 
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
