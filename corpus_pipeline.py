@@ -23,9 +23,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each near-duplicate group."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, one with the smallest doc_id, of each near-duplicate group.
+
+    Rows are told apart by a key of their own, since a doc_id can be missing or repeat.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
