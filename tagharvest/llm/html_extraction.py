@@ -17,8 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A subtree is template when this many different texts of a host, and this share, have it.
+from tagharvest.llm.staging import stage
+
+# A subtree is template when this many different texts of a host, and this share of them, have it.
 MIN_PAGES, MIN_SHARE = 3, 0.2
+# So many different texts suffice on a large host, where a section's template has a small share.
+ENOUGH_PAGES = 1000
 
 # Comments, declarations, elements whose content is not markup, and tags.
 _MARKUP = re.compile(
@@ -142,13 +146,15 @@ def extract(pages: DataFrame) -> DataFrame:
     said = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
     parsed = parsed.withColumns({"host": host, "said": said}).withColumn("key", F.xxhash64("page_id", "url", "said"))
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
-    subtrees = parsed.select("host", "key", "said", F.explode(around).alias("subtree"))
-    in_host = pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
+    # every page with text also has the subtree null, which counts the host's different texts
+    subtrees = parsed.where(F.size("blocks") > 0).select("host", "key", "said", F.explode(F.array_append(around, F.lit(None))).alias("subtree"))
     # copies of one article count once, so that republishing it doesn't make it template
-    template = (
-        subtrees.groupBy("host", "subtree").agg(F.count_distinct("said").alias("n")).where(F.col("n") >= MIN_PAGES)
-        .join(in_host, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "subtree")
+    counts = stage(
+        subtrees.groupBy("host", "subtree").agg(F.count_distinct("said").alias("n")).where(F.col("n") >= MIN_PAGES), "subtree_counts"
     )
+    in_host = counts.where("subtree is null").select("host", F.col("n").alias("texts"))
+    common = (F.col("n") >= MIN_SHARE * F.col("texts")) | (F.col("n") >= ENOUGH_PAGES)
+    template = counts.where("subtree is not null").join(in_host, "host").where(common).select("host", "subtree")
     found = subtrees.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
     return parsed.join(found, "key", "left").select(

@@ -23,3 +23,21 @@ COMMENTS = "<div id='comments'><article class='comment'><p>Me too</p></article><
 )
 def test_class_names_around_the_article_do_not_remove_it(page):
     assert [text for text, _ in html_extraction.parse(page)] == KEPT
+
+
+def main_texts(spark, bodies):
+    pages = spark.createDataFrame([(n, "http://a.org/", body) for n, body in enumerate(bodies)], "page_id long, url string, html string")
+    return {r.page_id: r.text for r in html_extraction.extract(pages).collect()}
+
+
+def test_copies_and_empty_pages_do_not_hide_template(spark):
+    page = "<body><div>Home Help</div><div><p>Story {}</p></div></body>"
+    got = main_texts(spark, [page.format(n) for n in range(6)] + [page.format("again")] * 60 + [""] * 60)
+    assert [got[n] for n in range(7)] == [f"Story {n}" for n in range(6)] + ["Story again"]
+
+
+def test_template_of_one_section_of_a_large_host(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "ENOUGH_PAGES", 10)
+    section = "<body><div>Section menu</div><div><p>Story {}</p></div></body>"
+    got = main_texts(spark, [section.format(n) for n in range(10)] + [f"<body><div><p>Other {n}</p></div></body>" for n in range(90)])
+    assert got[3] == "Story 3" and got[50] == "Other 40"
