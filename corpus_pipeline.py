@@ -15,8 +15,7 @@ from tagharvest.llm.staging import stage, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language learned from the labelled ones, and fill
-    missing language labels with the prediction."""
+    """Drop documents without letters, and fill missing language labels with the prediction."""
     model = language_id.train(docs)
     found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -127,16 +127,26 @@ class LanguageModel:
         return best_path(scores), sizes
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language with the most letters and its share of all labelled letters."""
+        """Language with the most letters and its share of all labelled letters.
+
+        If no language uses the text's scripts, the one whose trigrams fit best, with score 0.
+        """
         if not text or not self.langs:
             return UNKNOWN, 0.0
         labels, sizes = self.label(text)
         if not len(labels):
-            return UNKNOWN, 0.0
+            return self._closest(text), 0.0
         letters = np.bincount(labels, sizes, len(self.langs))
         best = int(letters.argmax())
         return self.langs[best], float(letters[best] / letters.sum())
 
+    def _closest(self, text: str) -> str:
+        """Best language over all letters, whatever their script; unknown without letters."""
+        found = [grams for grams, *_ in map(_words, _blocks(text)) if len(grams)]
+        if not found:
+            return UNKNOWN
+        return self.langs[int(sum(self.log_p[grams].sum(axis=0, dtype=np.float64) for grams in found).argmax())]
+
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """Viterbi labels of the words under a constant penalty for every change of label.
@@ -204,8 +214,9 @@ def spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, in place of columns of those names.
 
-    The prediction is ``und`` with score 0 for a null text, a text without letters, letters
-    only of scripts that no learned language uses, or a model learned from no rows.
+    The prediction is ``und`` with score 0 for a null text, a text without letters or a model
+    learned from no rows.  A text only in scripts that no learned language uses gets the
+    closest language, also with score 0.
     """
 
     @F.pandas_udf("lang_pred string, score double")
