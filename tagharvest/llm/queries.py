@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from tagharvest.llm import (
     embedding_links,
     html_extraction,
     language_id,
+    merkle_manifest,
     near_duplicates,
+    piece_tokens,
     quality_rules,
     secret_scan,
     sequence_packing,
     source_mixing,
     toxicity,
+    vector_codes,
 )
 from tagharvest.llm.staging import stage, table
 
@@ -82,3 +86,54 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and digest of the text read back from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = piece_tokens.encode(table(spark, data_dir, "documents"), model)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(piece_tokens.decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, grown by source, and a check that tells changed texts.
+
+    For the check, every fifth document or so folds its witness with the digest that its text
+    would have in lower case.
+    """
+    docs = table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        merkle_manifest.record_digest([*map(F.col, columns), F.col("text")]).alias("leaf"),
+        F.when(_fold(5) == 0, merkle_manifest.record_digest([*map(F.col, columns), lowered])).alias("changed"),
+    )
+    found = merkle_manifest.manifest(leaves, "source", ["doc_id"], "leaf")
+    before, after = F.col("before"), F.col("after")
+    checked = found.select(
+        "leaf.doc_id",
+        "leaf.leaf",
+        "subroot",
+        "root",
+        merkle_manifest.proof_digest(before, after).alias("proof_sha256"),
+        merkle_manifest.folded_root(F.coalesce("leaf.changed", "leaf.leaf"), before, after).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, and the summed error of its label."""
+    found, codebook = vector_codes.compress(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    found = stage(found.select("row.vec_id", "row.label", "code", "error"), "vector_codes")
+    labels = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebook)).alias("codebooks_sha256")
+    )
