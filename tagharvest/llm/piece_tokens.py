@@ -16,18 +16,19 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 CODE_POINTS = 0x110000
 NO_PAIR = np.iinfo(np.int64).max
 # Words whose ids are remembered; the store empties itself when it is full.
-MOST_WORDS = 400_000
-# Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 1_000_000
+MOST_WORDS = 200_000
+# Texts are handled in groups of about this many bytes, or ids.
+GROUP_LENGTH = 1_000_000
 
 
 def _replace_byte(error: UnicodeError) -> tuple[str, int]:
@@ -45,31 +46,43 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-class PieceVocabulary:
-    """Pieces of a model, its merges, and the words encoded so far.
-
-    A symbol is a piece id, or ``size + code point`` for a character that is no piece.
-    """
+class PieceDecoder:
+    """Ids to text."""
 
     def __init__(self, model: bytes):
-        processor = SentencePieceProcessor(model_proto=model)
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.size = processor.get_piece_size()
-        ids = range(self.size)
-        pieces = [processor.id_to_piece(i) for i in ids]
-        special = [processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) for i in ids]
-        self.normal = {piece: i for i, piece in enumerate(pieces) if not special[i]}
+        self.pieces = [processor.id_to_piece(i) for i in range(self.size)]
         self.unknown = processor.unk_id()
-        bytes_of = {int(pieces[i][3:5], 16): i for i in ids if processor.is_byte(i)}
-        self.byte_ids = [bytes_of.get(value, self.unknown) for value in range(256)] if bytes_of else None
-        self.surfaces = [piece.replace(SPACE, " ").encode() for piece in pieces]
-        for value, i in bytes_of.items():
+        self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(self.size) if processor.is_byte(i)}
+        self.surfaces = [b"" if processor.is_control(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.pieces)]
+        for value, i in self.byte_ids.items():
             self.surfaces[i] = bytes([value])
-        for i in ids:
-            if processor.is_control(i):
-                self.surfaces[i] = b""
         self.surfaces[self.unknown] = " ⁇ ".encode()
-        self._read_merges([processor.get_score(i) for i in ids])
-        blank = max((len(p) for p in self.normal if not p.strip(SPACE)), default=1)
+        self.spaced = {i for i, piece in enumerate(self.pieces) if piece.startswith(SPACE)}
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """Text of the ids, without the space that encoding puts in front.
+
+        Bytes that are no valid UTF-8 become U+FFFD each.
+        """
+        found = b"".join(map(self.surfaces.__getitem__, ids))
+        first = next((i for i in ids if self.surfaces[i]), None)
+        return found[first in self.spaced :].decode("utf-8", "replace_each_byte")
+
+
+class PieceEncoder(PieceDecoder):
+    """Texts to ids, with the model's merges and the words encoded so far.
+
+    A symbol is a piece id, or ``size + code point`` for a character that is no piece.
+    """
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        special = (self.processor.is_control, self.processor.is_unknown, self.processor.is_byte)
+        self.normal = {piece: i for i, piece in enumerate(self.pieces) if not any(kind(i) for kind in special)}
+        self._read_merges([self.processor.get_score(i) for i in range(self.size)])
+        blank = max((len(piece) for piece in self.normal if not piece.strip(SPACE)), default=1)
         # Equally ranked white-space pieces merge from the left, so a long run of spaces falls
         # into pieces of the greatest length; a rest stays with the word that follows.
         marks = self._marks()
@@ -193,21 +206,15 @@ class PieceVocabulary:
             self.known.update(zip(new, self.merge(new), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4").astype("i4") for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of the ids, without the space that encoding puts in front.
 
-        Bytes that are no valid UTF-8 become U+FFFD each.
-        """
-        found = b"".join(map(self.surfaces.__getitem__, ids))
-        spoken = next((i for i in ids if self.surfaces[i]), self.unknown)
-        if spoken != self.unknown and self.surfaces[spoken][:1] == b" " and spoken not in (self.byte_ids or ()):
-            found = found[1:]
-        return found.decode("utf-8", "replace_each_byte")
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(model: bytes) -> PieceVocabulary:
-    return PieceVocabulary(model)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
 
 
 def _model(model_file: str) -> bytes:
@@ -215,6 +222,14 @@ def _model(model_file: str) -> bytes:
         return file.read()
 
 
+def _groups(batch: pa.RecordBatch, lengths: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about GROUP_LENGTH each, so that long texts don't pile up."""
+    group = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False).astype("i8")) // GROUP_LENGTH
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(begin, end - begin)
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs(doc_id, text)``, without begin or end ids.
 
@@ -223,24 +238,28 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     model = _model(model_file)
 
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(model)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.fillna("").tolist()
-            group = np.cumsum([len(text) for text in texts]) // GROUP_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-            yield pd.Series([ids for a, b in zip(cuts, cuts[1:], strict=False) for ids in vocabulary.encode(texts[a:b])], dtype=object)
+            for rows in _groups(batch, pc.binary_length(batch["text"])):
+                found = _encoder(model).encode([text or "" for text in rows["text"].to_pylist()])
+                ends = np.cumsum([0, *map(len, found)]).astype("i4")
+                ids = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, "i4")]))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", F.pandas_udf(encoded, "array<int>")("text").alias("ids"))
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(encoded, StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
 
 
-def decoded_text(ids: Column, model_file: str) -> Column:
-    """Text of a column of ids; null for null."""
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """The given rows with the ``text`` of their ``ids`` in place of these; null for null."""
     model = _model(model_file)
+    others = [field for field in encoded.schema if field.name not in ("ids", "text")]
 
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(model)
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.map(lambda found: None if found is None else vocabulary.decode(found.tolist()))
+            for rows in _groups(batch, pc.list_value_length(batch["ids"])):
+                texts = [None if ids is None else _decoder(model).decode(ids) for ids in rows["ids"].to_pylist()]
+                columns = [*[rows[field.name] for field in others], pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*[field.name for field in others], "text"])
 
-    return F.pandas_udf(decoded, "string")(ids)
+    return encoded.mapInArrow(decoded, StructType([*others, StructField("text", StringType())]))

@@ -92,13 +92,10 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's piece ids, and digest of the text read back from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = piece_tokens.encode(table(spark, data_dir, "documents"), model)
-    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return found.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(piece_tokens.decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
-    )
+    digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    found = found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "ids")
+    found = piece_tokens.decode(found, model)
+    return found.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

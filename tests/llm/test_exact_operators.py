@@ -32,10 +32,10 @@ def test_pieces_equal_the_library(spark):
     library = SentencePieceProcessor(model_file=MODEL)
     docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string").withColumn("ids", F.lit(1))
     encoded = piece_tokens.encode(docs, MODEL)
-    got = {r.doc_id: r for r in encoded.withColumn("text", piece_tokens.decoded_text(F.col("ids"), MODEL)).collect()}
-    assert got[None].ids == [] and got[None].text == ""
+    got = {r.doc_id: r for r in piece_tokens.decode(encoded.withColumn("given", F.col("ids")), MODEL).collect()}
+    assert got[None].given == [] and got[None].text == ""
     for number, ids in enumerate(library.encode(texts)):
-        assert got[number].ids == ids, texts[number][:50]
+        assert got[number].given == ids, texts[number][:50]
         assert got[number].text == library.decode(ids)
     assert piece_tokens.encode(docs.limit(0), MODEL).count() == 0
 
@@ -43,11 +43,11 @@ def test_pieces_equal_the_library(spark):
 def test_any_ids_decode_like_the_library():
     library = SentencePieceProcessor(model_file=MODEL)
     with open(MODEL, "rb") as file:
-        vocabulary = piece_tokens.PieceVocabulary(file.read())
+        decoder = piece_tokens.PieceDecoder(file.read())
     draw = random.Random(4)
     for _ in range(5000):
         ids = [draw.choice([draw.randint(3, 258), draw.randint(3, 31999)]) for _ in range(draw.randint(1, 9))]
-        assert vocabulary.decode(ids) == library.decode(ids)
+        assert decoder.decode(ids) == library.decode(ids)
 
 
 def sha(text: str) -> str:
