@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagharvest import schemas
+from tagharvest import config, schemas
 
 
 def read_posts(spark: SparkSession, path: str, format: str = "parquet", schema: StructType = schemas.RAW_POST) -> DataFrame:
@@ -53,7 +53,17 @@ def write_landing(df: DataFrame, path: str, files: int | None = None) -> None:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """All of landing: every keyword and every run, with the declared schema."""
-    return spark.read.schema(schemas.LANDING).parquet(path)
+    return spark.read.schema(schemas.LANDING).parquet(path).select(*schemas.LANDING_COLUMNS)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Cuts the lineage: several readers share the work, and a lost executor costs a reread.
+    """
+    path = config.scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_delivery(df: DataFrame, path: str, mode: str = "replace", files: int | None = None) -> None:
