@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagharvest import config
-from tagharvest.operators.search import latest_by_id
+from tagharvest.operators.search import latest_by_id, top_n_per_group
 
 LANGUAGES = ("pt", "es", "en")
+# Labelled posts per language that a model learns from.
+MOST_LABELLED = 20_000
 
 
 def text_tokens(text: Column) -> Column:
@@ -50,9 +52,14 @@ def featurize(posts: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES, num_features: int = 1 << 16) -> PipelineModel:
-    """Fit the hashing + Naive Bayes pipeline on posts with a ``lang`` label."""
+    """Fit the hashing + Naive Bayes pipeline on posts with an ``id`` and a ``lang`` label.
+
+    At most ``MOST_LABELLED`` posts of each language are used, chosen by a hash of the id, which
+    bounds what is kept in memory.
+    """
+    chosen = top_n_per_group(labelled.where(F.col("lang").isin(list(languages))), ["lang"], MOST_LABELLED, [F.xxhash64("id"), F.col("id")])
     data = (
-        featurize(labelled)
+        featurize(chosen)
         .withColumn("label", _label(F.col("lang"), languages))
         .filter(F.col("label").isNotNull())
         .select("tokens", "label")

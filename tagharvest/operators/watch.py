@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagharvest import config
@@ -18,6 +18,46 @@ BASELINE_FIRST, BASELINE_LAST = 9, 3
 BASELINE_DAYS = BASELINE_FIRST - BASELINE_LAST + 1
 
 
+def with_baseline(daily: DataFrame) -> DataFrame:
+    """``daily(hashtag, day, posts)`` with the sum and the sum of squares of the baseline's counts.
+
+    Days without a row count 0 posts.
+    """
+    day = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_FIRST, -BASELINE_LAST)
+    posts = F.col("posts").cast("decimal(15,0)")
+    return daily.select(
+        "hashtag",
+        "day",
+        "posts",
+        F.coalesce(F.sum("posts").over(day), F.lit(0)).alias("baseline_sum"),
+        F.coalesce(F.sum(posts * posts).over(day), F.lit(0)).alias("baseline_squares"),
+    )
+
+
+def _spread() -> Column:
+    """The baseline's variance times n (n - 1), as a whole number."""
+    total = F.col("baseline_sum").cast("decimal(17,0)")
+    return (F.col("baseline_squares") * BASELINE_DAYS - total * total).cast("decimal(35,0)")
+
+
+def exceeds(posts: Column) -> Column:
+    """Whether a count exceeds the baseline's mean by over three deviations.
+
+    Compares whole numbers: with n days, sum s and sum of squares q, ``posts > mean + 3 sd`` is
+    ``(n posts - s)^2 (n - 1) > 9 n (n q - s^2)`` for posts above the mean, so that a count on the
+    bound never alerts through rounding.
+    """
+    n = BASELINE_DAYS
+    above = (posts * n - F.col("baseline_sum")).cast("decimal(17,0)")
+    return (above > 0) & (above * above * (n - 1) > _spread() * (9 * n))
+
+
+def baseline_columns() -> list[Column]:
+    """Mean and sample standard deviation of the baseline."""
+    deviation = F.sqrt(_spread().cast("double") / (BASELINE_DAYS * (BASELINE_DAYS - 1)))
+    return [(F.col("baseline_sum") / BASELINE_DAYS).alias("baseline_mean"), deviation.alias("baseline_sd")]
+
+
 def surge_days(
     raw: DataFrame,
     start: _dt.date = config.BACKFILL_START,
@@ -25,31 +65,10 @@ def surge_days(
     keywords: Sequence[str] = config.HEALTH_KEYWORDS,
 ) -> DataFrame:
     """Per keyword and day with a full baseline: its posts, the baseline's mean and sample
-    standard deviation, and whether the posts exceed the mean by over three deviations.
-
-    The alert compares whole numbers: with n days, sum s and sum of squares q,
-    ``posts > mean + 3 sd`` is ``(n posts - s)^2 (n - 1) > 9 n (n q - s^2)`` for posts above
-    the mean, so that a count on the bound never alerts through rounding.
-    """
-    n = BASELINE_DAYS
-    w = Window.partitionBy("hashtag").orderBy("day").rowsBetween(-BASELINE_FIRST, -BASELINE_LAST)
-    exact = F.col("posts").cast("decimal(15,0)")
-    counted = (
-        rolling_daily_counts(raw, start, end, keywords=keywords)
-        .select("hashtag", "day", "posts", F.sum("posts").over(w).alias("s"), F.sum(exact * exact).over(w).alias("q"))
-        .where(F.col("day") >= F.lit(start + _dt.timedelta(days=BASELINE_FIRST)))
-    )
-    above = (F.col("posts") * n - F.col("s")).cast("decimal(17,0)")
-    total = F.col("s").cast("decimal(17,0)")
-    spread = (F.col("q") * n - total * total).cast("decimal(35,0)")
-    return counted.select(
-        "hashtag",
-        "day",
-        "posts",
-        (F.col("s") / n).alias("baseline_mean"),
-        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("baseline_sd"),
-        ((above > 0) & (above * above * (n - 1) > spread * (9 * n))).alias("alert"),
-    )
+    standard deviation, and whether the posts exceed the mean by over three deviations."""
+    counted = with_baseline(rolling_daily_counts(raw, start, end, keywords=keywords))
+    counted = counted.where(F.col("day") >= F.lit(start + _dt.timedelta(days=BASELINE_FIRST)))
+    return counted.select("hashtag", "day", "posts", *baseline_columns(), exceeds(F.col("posts")).alias("alert"))
 
 
 def keyword_candidates(raw: DataFrame, keywords: Sequence[str] = config.HEALTH_KEYWORDS, lang: str = config.DEFAULT_LANG) -> DataFrame:
@@ -67,9 +86,11 @@ def keyword_candidates(raw: DataFrame, keywords: Sequence[str] = config.HEALTH_K
         .agg(F.count("*").alias("posts"), F.count_if(~F.col("found")).alias("new_posts"))
     )
     known = F.max(F.col("tag").isin(list(keywords))).over(Window.partitionBy("user_id"))
-    new_author = F.col("user_id").isNotNull() & (F.col("new_posts") > 0) & ~F.col("known")
+    named = per_author.where("user_id IS NOT NULL").withColumn("known", known)
+    unnamed = per_author.where("user_id IS NULL").withColumn("known", F.lit(True))
+    new_author = (F.col("new_posts") > 0) & ~F.col("known")
     return (
-        per_author.withColumn("known", known)
+        named.union(unnamed)
         .where(~F.col("tag").isin(list(keywords)))
         .groupBy("tag")
         .agg(F.sum("posts").alias("posts"), F.sum("new_posts").alias("new_posts"), F.count_if(new_author).alias("new_authors"))

@@ -2,9 +2,9 @@
 
 A row is late when it has no creation time or reached the archive more than seven days after
 it was written; late rows go to a quarantine and are not counted.  Each micro-batch adds the
-distinct (keyword, UTC day, post id) keys of its on-time rows to a key table partitioned by
-day, then recounts only the days it touched.  Files may arrive in any order: no row is dropped
-for being behind others, and a replayed batch adds keys that count once.
+distinct (keyword, UTC day, post id) keys of its on-time rows to a key table, then recounts only
+the months it touched.  Files may arrive in any order: no row is dropped for being behind
+others, and a replayed batch adds keys that count once.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tagharvest import config
 from tagharvest.functions import dates
 from tagharvest.functions import hashtags as H
+from tagharvest.streaming import key_table
 
 LATE_AFTER_SECONDS = 7 * 86400
 KEYS = "hashtag string, id bigint, day date"
-COUNTS = "hashtag string, window_start timestamp, window_end timestamp, posts bigint, day date"
+COUNTS = "hashtag string, window_start timestamp, window_end timestamp, posts bigint, month date"
 QUARANTINE = "id bigint, created_at timestamp, fetched_at timestamp, delay_seconds bigint"
 
 
@@ -69,17 +70,14 @@ def start_counts_stream(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        found = f"{root}/batches/{batch_id}"
-        batch.distinct().write.mode("overwrite").parquet(found)
-        new = spark.read.schema(KEYS).parquet(found)
-        new.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(f"{root}/keys")
-        # the join on the partition column prunes the key table to the touched days
-        keys = spark.read.schema(KEYS).parquet(f"{root}/keys").join(new.select("day").distinct(), "day", "left_semi")
+        key_table.add_keys(batch, f"{root}/keys", KEYS, batch_id)
+        months = key_table.batch_months(spark, f"{root}/keys", KEYS, batch_id)
+        keys = key_table.read_keys(spark, f"{root}/keys", KEYS, batch_id).where(F.col("month").isin(months))
         start = dates.midnight_utc_of(F.col("day"))
         (
-            keys.groupBy("hashtag", "day").agg(F.count_distinct("id").alias("posts"))
-            .select("hashtag", start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "posts", "day")
-            .hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
+            keys.groupBy("hashtag", "day", "month").agg(F.count_distinct("id").alias("posts"))
+            .select("hashtag", start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "posts", "month")
+            .coalesce(1).write.partitionBy("month").mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").parquet(f"{root}/counts")
         )
 
@@ -90,4 +88,4 @@ def start_counts_stream(
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Live counts per (keyword, day)."""
-    return spark.read.schema(COUNTS).parquet(f"{counts.rstrip('/')}/counts").drop("day")
+    return spark.read.schema(COUNTS).parquet(f"{counts.rstrip('/')}/counts").drop("month")
