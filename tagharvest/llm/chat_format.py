@@ -43,9 +43,20 @@ def _expanded(part: Column) -> Column:
     return (F.coalesce(part["units"], F.lit(1)) * per_unit).cast("long")
 
 
-def _written(part: Column) -> Column:
-    attached = part["type"].isin(*TOKENS_PER_UNIT)
-    return F.when(attached, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _written(parts: Column) -> Column:
+    """The parts as one text.  Neighbouring text parts are joined before control strings are
+    escaped, so that no control string can be put together from several parts."""
+
+    def add(said: Column, part: Column) -> Column:
+        attached = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        placed = F.concat(said["done"], escape(said["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        return F.struct(
+            F.when(attached, placed).otherwise(said["done"]).alias("done"),
+            F.when(attached, F.lit("")).otherwise(F.concat(said["text"], F.coalesce(part["text"], F.lit("")))).alias("text"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, add, lambda said: F.concat(said["done"], escape(said["text"])))
 
 
 def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
@@ -59,7 +70,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     type is read as text.  Other columns are ignored.
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    said = F.array_join(F.transform(parts, _written), "")
+    said = _written(parts)
     attached = F.filter(parts, lambda p: p["type"].isin(*TOKENS_PER_UNIT))
     turn = F.struct(
         "turn",

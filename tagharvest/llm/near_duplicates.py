@@ -151,6 +151,24 @@ def _sizes_fit(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {SIMILARITY_PERCENT} * greatest({a}, {b})"
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicates` where a doc_id has different texts: rows are grouped under keys of
+    their own, and groups that share a doc_id are then joined."""
+    rows = stage(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "keyed_texts")
+    grouped = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    grouped = stage(rows.select("row", "doc_id").join(grouped.select("row", "n_shingles", "component_id"), "row"), "grouped_rows")
+    shared = grouped.where("doc_id is not null and n_shingles > 0")
+    first = shared.groupBy("doc_id").agg(F.min("component_id").alias("b"))
+    links = shared.join(first, "doc_id").select(F.col("component_id").alias("a"), "b").distinct()
+    joined = grouped.join(connected_components(links), F.col("component_id") == F.col("node"), "left")
+    joined = stage(joined.select("doc_id", "n_shingles", F.coalesce("component", "component_id").alias("group")), "joined_rows")
+    smallest = joined.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return joined.join(smallest, "group").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")
+    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs(doc_id, text)`` that are near-duplicates of each other.
 
@@ -165,6 +183,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         docs.mapInPandas(_fingerprints, "doc_id long, n_shingles long, set_hash binary, minima binary"), "fingerprints"
     )
     linked = prints.where("n_shingles > 0 and doc_id is not null")
+    texts = linked.groupBy("doc_id").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b"))
+    if not texts.where("a <> b").isEmpty():
+        return _by_row(docs)
     classes = stage(
         linked.groupBy("set_hash", "n_shingles").agg(F.min(F.struct("doc_id", "minima")).alias("first"))
         .select("set_hash", "n_shingles", "first.*"),

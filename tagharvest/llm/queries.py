@@ -52,7 +52,7 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three of four folds."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _fold(4) == 2)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
     model = language_id.train(docs.where("not held_out"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
 

@@ -40,7 +40,9 @@ FEATURES = (
     "length", "digit_share", "upper_share", "transitions", "entropy", "dictionary_cover", "separators",
     "test_path", "credential_near", "harmless_near", "assigned", "quoted",
 )
-_FOUND = "doc_id long, start long, candidate string, before string, after string, features array<double>, word string, texts long"
+# A password in an address, between the user's name and the host.
+_ADDRESS_PASSWORD = r"(://[^\s/:@]*:)[^\s/@]+(?=@)"
+_FOUND = "doc_id long, text_key long, start long, candidate string, before string, after string, features array<double>, word string, texts long"
 _COLUMNS = [column.split()[0] for column in _FOUND.split(", ")]
 
 
@@ -85,7 +87,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of findings, and rows that tell how many texts of a batch use a word."""
     for batch in batches:
         rows, used = [], Counter()
-        for doc_id, text, path in zip(batch["doc_id"], batch["text"].fillna(""), batch["path"].fillna(""), strict=True):
+        for doc_id, key, text, path in zip(batch["doc_id"], batch["text_key"], batch["text"].fillna(""), batch["path"].fillna(""), strict=True):
             matches, rest = _candidates(text)
             used.update(set(_WORD.findall(rest.lower())))
             for match in matches:
@@ -95,9 +97,9 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     found, start = found[name.end() :], start + name.end()
                 if any(c.isdigit() for c in found) and any(c.isalpha() for c in found):
                     before, after = text[max(0, start - 60) : start], text[match.end() : match.end() + 40]
-                    rows.append((doc_id, start, found, before, after, features(found, before, after, path), None, None))
+                    rows.append((doc_id, key, start, found, before, after, features(found, before, after, path), None, None))
         yield pd.DataFrame(rows, columns=_COLUMNS)
-        yield pd.DataFrame([(None,) * 6 + (w, n) for w, n in used.items() if w.isascii()], columns=_COLUMNS)
+        yield pd.DataFrame([(None,) * 7 + (w, n) for w, n in used.items() if w.isascii()], columns=_COLUMNS)
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
     The dictionary holds the a-z words that enough of all texts use outside of candidates.
     """
-    read = docs.select("doc_id", "text", F.col("source").cast("string").alias("path")).mapInPandas(_find, _FOUND)
+    read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", F.col("source").cast("string").alias("path")).mapInPandas(_find, _FOUND)
     found = stage(read.withColumn("key", F.monotonically_increasing_id()), "secret_candidates")
     least = max(DICTIONARY_MIN, DICTIONARY_SHARE * docs.count())
     words = found.where("word is not null").groupBy("word").agg(F.sum("texts").alias("n")).where(F.col("n") >= least).select("word")
@@ -146,7 +148,8 @@ def train(labelled: DataFrame):
 def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Judge every candidate in ``docs(doc_id, text, source)``.
 
-    Returns ``doc_id, start, candidate, before, after, score, is_secret``.  The forest learns
+    Returns ``doc_id, text_key, start, candidate, before, after, score, is_secret``; ``text_key`` is
+    a hash of the text.  The forest learns
     from ``labelled(candidate, features, label)`` or else from the findings that rules can
     label.  Where there are not two kinds of label, only findings labelled 1 by rule are
     secrets.  Null texts have no findings; other columns are ignored.
@@ -158,18 +161,23 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
         judged = ruled.withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         judged = forest.transform(findings.withColumn("x", array_to_vector("features"))).withColumn("score", vector_to_array("probability")[1])
-    return judged.select("doc_id", "start", "candidate", "before", "after", "score", (F.col("score") >= 0.5).alias("is_secret"))
+    return judged.select("doc_id", "text_key", "start", "candidate", "before", "after", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with every secret of a document replaced wherever it stands in its text."""
+    """``docs`` with every secret of a text replaced wherever it stands in it, and passwords in
+    addresses (``scheme://user:password@host``) replaced too.
+
+    Findings meet documents by their text, so doc_ids may be null or repeat.
+    """
     secrets = (
-        findings.where("is_secret").groupBy(F.col("doc_id").alias("_id"))
+        findings.where("is_secret").groupBy(F.col("text_key").alias("_id"))
         .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), F.col("candidate").alias("s"))), asc=False).alias("_secrets"))
     )
     clean = F.aggregate("_secrets", F.col("row.text"), lambda text, secret: F.replace(text, secret["s"], F.lit(REPLACEMENT)))
     text = F.when(F.col("_secrets").isNull(), F.col("row.text")).otherwise(clean)
-    rows = docs.select(F.col("doc_id").alias("_key"), F.struct("*").alias("row"))
+    text = F.regexp_replace(text, _ADDRESS_PASSWORD, rf"$1{REPLACEMENT}")
+    rows = docs.select(F.xxhash64("text").alias("_key"), F.struct("*").alias("row"))
     return rows.join(secrets, F.col("_key") == F.col("_id"), "left").select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     )

@@ -53,8 +53,10 @@ class ChunkEncoder(dict):
             "byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)}
         )
 
-    def _encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    def _encode(self, chunk: str) -> bytes:
+        # a run of white space is merged as a whole; the encoder's own splitting fails on long ones
+        ids = self.encoding._encode_single_piece(chunk) if chunk.isspace() else self.encoding.encode_ordinary(chunk)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.MOST:
@@ -65,9 +67,8 @@ class ChunkEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if END_OF_TEXT in text:
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+        end = np.uint32(self.encoding.eot_token).tobytes()
+        return end.join(b"".join(map(self.__getitem__, _CHUNK.findall(part))) for part in text.split(END_OF_TEXT))
 
 
 @lru_cache(maxsize=1)

@@ -17,7 +17,9 @@ from tagharvest.llm.staging import stage
 # Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# A block has at most so many words, and fewer where the smallest target has under BLOCKS_EACH.
 BLOCK_WORDS = 64
+BLOCKS_EACH = 16
 SHARD_DOCUMENTS = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,9 +95,12 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """
     docs = docs.select("source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    total_blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long")
+    targets = stage(source_targets(sizes), "source_targets")
+    least = targets.where("target > 0").agg(F.min("target")).first()[0] or 0
+    block_words = int(min(BLOCK_WORDS, max(1, least // BLOCKS_EACH)))
+    total_blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
     sources = stage(
-        apportion(source_targets(sizes), "target", total_blocks, [], ["source"])
+        apportion(targets, "target", total_blocks, [], ["source"])
         .withColumn("shards", F.ceil(F.col("documents") / SHARD_DOCUMENTS)),
         "source_blocks",
     ).withColumnRenamed("quota", "blocks")
@@ -104,7 +109,7 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     quotas = apportion(shards, "shard_size", F.col("blocks"), ["source"], ["shard"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), F.col("shard_size").cast("long").alias("shard_size"), "quota"
     )
-    words = F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("shard_size"))
+    words = F.least(F.col("quota") * block_words, MAX_REPEATS * F.col("shard_size"))
     whole = F.nullif(F.col("shard_size"), F.lit(0))
     in_order = Window.partitionBy("source", "shard").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     ends = (
