@@ -17,8 +17,9 @@ from tagharvest.llm.staging import stage, table
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and fill missing language labels with the prediction."""
     model = language_id.train(docs)
-    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.identify(docs.select(F.struct("*").alias("document"), "text"), model)
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*[lang if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
