@@ -1,7 +1,7 @@
 """Main text of web pages by removing what a site repeats.
 
-Every element subtree is hashed.  Spark counts the hashes per host, and subtrees that recur
-across many pages with different text are template and are deleted.  Elements whose tag or
+Every element subtree and every paragraph is hashed.  Spark counts the hashes per host, and what
+recurs across many pages with different text is template and is deleted.  Elements whose tag or
 class says that they are menus, notices and the like are removed on any page, so adverts that
 change from page to page and sites with few pages come out clean as well.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,20 +25,30 @@ from tagharvest.llm.staging import stage
 MIN_PAGES, MIN_SHARE = 3, 0.2
 # So many different texts suffice on a large host, where a section's template has a small share.
 ENOUGH_PAGES = 1000
+# Articles can quote the same paragraph, so a lone one must recur on most pages.
+MIN_PARAGRAPH_SHARE = 0.5
+# Elements nested deeper count as part of the one around them, as in browsers.
+MAX_DEPTH = 512
 
 # Comments, declarations, elements whose content is not markup, and tags.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# Never text of the article.  Without an end tag they end where the next block begins or ends.
+HIDDEN = {"svg", "button", "select"}
 MAIN_TAGS = {"article", "main"}
 CHROME_TAGS = {"head", "nav", "aside", "footer", "form", "dialog", "menu"}
-CHROME_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|cookies?|consent|notice|newsletter|subscribe|"
+# A whole class, id or role: what the element is, with words for its kind or place around it.
+CHROME_NAME = re.compile(
+    r"(?:(?:site|page|post|entry|main|top|bottom|left|right|global|social|has|with)[-_])*"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|cookies?|consent|notice|newsletter|subscribe|"
     r"share|sharing|social|related|breadcrumbs?|menu|nav|navbar|navigation|contentinfo|complementary|footer|masthead|popup|modal|"
-    r"pagination|toolbar)(?![a-z])",
+    r"pagination|toolbar)"
+    r"(?:[-_]?(?:box|bar|block|area|section|widget|slot|unit|links?|list|items?|buttons?|icons?|container|wrapper|wrap|inner|"
+    r"content|posts?|articles?|form|thread|open|left|right|top|bottom|\d+))*",
     re.I,
 )
 # Their class or id tells about the page or names a topic, not what the element is.
@@ -49,88 +61,166 @@ BLOCKS = CONTAINERS | {
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "col", "area", "base", "embed", "track"}
 
 
+_PRIME, _BASE = 2**61 - 1, 0x1F3D5B79A8C6E42
+
+
+class _Hashes:
+    """Hash of any run of the page's pieces, from a running polynomial over all of them."""
+
+    def __init__(self):
+        self.value = self.count = 0
+
+    def add(self, piece: str) -> None:
+        digest = int.from_bytes(hashlib.blake2b(piece.encode("utf-8", "replace"), digest_size=7).digest(), "little")
+        self.value = (self.value * _BASE + digest + 1) % _PRIME
+        self.count += 1
+
+    def since(self, value: int, count: int) -> int:
+        return (self.value - value * pow(_BASE, self.count - count, _PRIME)) % _PRIME
+
+
 class _Element:
-    __slots__ = ("tag", "begin", "chrome", "named", "main", "size", "hashed")
+    """An open element; ``first`` and ``last`` are the blocks that it spans."""
+
+    __slots__ = ("tag", "chrome", "named", "in_main", "parent", "first", "last", "size", "begin", "hash")
 
-    def __init__(self, tag: str, begin: int, chrome: bool, named: bool, main: bool):
-        self.tag, self.begin, self.chrome, self.named, self.main = tag, begin, chrome, named, main
-        self.size = 0  # characters of text that are not in an element left out by its tag
-        self.hashed: list[int] = []  # one hash, known once the element ends
+    def __init__(self, tag: str, chrome: bool, named: bool, in_main: bool, parent: _Element | None):
+        self.tag, self.chrome, self.named, self.in_main, self.parent = tag, chrome, named, in_main, parent
 
 
-def parse(page: str) -> list[tuple[str, list[int]]]:
-    """Text blocks in page order, each with the hashes of the subtrees around it.
+def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """Text blocks in page order, and ``(hash, first, last)`` of the subtrees around blocks
+    ``first`` to before ``last``.  Paragraphs have odd hashes, other subtrees even ones.
 
     Blocks in elements that are never content are left out.  If the page marks its article,
     blocks outside of it are left out too, and only subtrees within it are hashed.  An element
     around the article stays whatever its class says.
     """
     stack: list[_Element] = []
-    blocks: list[tuple[str, list[_Element], int]] = []
-    around_first: dict[str, list[_Element]] = {}
+    closed: list[_Element] = []
+    opened, too_deep = Counter(), Counter()
+    blocks: list[tuple[str, bool, bool]] = []
+    around_first: dict[str, _Element | None] = {}
+    hashes = _Hashes()
     text: list[str] = []
-    at = 0
+    hidden: tuple[str, int] | None = None
+    at = size = chrome_open = main_open = 0
+    paragraph = False
 
     def end_block() -> None:
+        nonlocal size
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if joined and not any(e.chrome for e in stack):
-            inner = next((k for k in range(len(stack), 0, -1) if stack[k - 1].main), 0)
-            blocks.append((joined, list(stack), inner))
-            for e in stack:
-                e.size += len(joined)
+        if joined and not chrome_open:
+            blocks.append((joined, main_open > 0, paragraph))
+            size += len(joined)
 
-    def close(end: int) -> None:
+    def close() -> None:
+        nonlocal chrome_open, main_open
         element = stack.pop()
-        subtree = page[element.begin : end].encode()
-        element.hashed.append(int.from_bytes(hashlib.blake2b(subtree, digest_size=8).digest(), "little", signed=True))
+        opened[element.tag] -= 1
+        chrome_open -= element.chrome
+        main_open -= element.tag in MAIN_TAGS
+        element.hash, element.last, element.size = hashes.since(*element.begin), len(blocks), size - element.size
+        closed.append(element)
 
     for match in _MARKUP.finditer(page):
-        text.append(page[at : match.start()])
-        at = match.end()
-        tag = (match[3] or "").lower()
+        between, at = page[at : match.start()], match.end()
+        text.append(between)
+        before = hashes.value, hashes.count
+        if between:
+            hashes.add(between)
+            before = hashes.value, hashes.count
+        tag, ending = (match[3] or "").lower(), bool(match[2])
+        block = tag in BLOCKS or tag in CHROME_TAGS
+        if hidden and (block or (ending and tag == hidden[0])):
+            del text[hidden[1] :]
+            hidden = None
+        if tag in HIDDEN and not ending and not hidden and not (tag == "svg" and match[4].endswith("/")):
+            hidden = tag, len(text)
         if tag == "br":
             text.append(" ")
-        if not tag:
-            continue
-        names = " ".join(_NAMED.findall(match[4] or "")) if match[4] and not match[2] else ""
-        named = bool(names and tag not in NEVER_NAMED and CHROME_NAMES.search(names))
-        chrome = tag in CHROME_TAGS
-        if tag in BLOCKS or chrome or named or any(e.tag == tag for e in stack if e.chrome or e.named):
+        names = _NAMED.findall(match[4]) if block and match[4] and not ending and tag not in NEVER_NAMED else ()
+        named = any(CHROME_NAME.fullmatch(name) for value in names for name in value.strip("\"'").split())
+        if block:
             end_block()
-        if match[2]:
-            if any(e.tag == tag for e in stack):
-                while stack[-1].tag != tag:
-                    close(match.start())
-                close(match.end())
+            paragraph = tag == "p" and not ending
+        if ending and tag == "p" and stack and stack[-1].tag == "p":
+            close()
+        elif ending and too_deep[tag]:
+            too_deep[tag] -= 1
+        elif ending and opened[tag]:
+            while stack[-1].tag != tag:
+                close()
+            hashes.add(match[0])
+            close()
             continue
-        if tag in BLOCKS and stack and stack[-1].tag == "p":
-            close(match.start())
-        if tag in ("main", "article", "h1"):
-            around_first.setdefault(tag, list(stack))
-        if (tag in CONTAINERS or chrome or named) and tag not in VOID:
-            chrome = chrome or (tag == "header" and not any(e.main for e in stack))
-            stack.append(_Element(tag, match.start(), chrome, named, tag in MAIN_TAGS))
+        elif block and not ending:
+            if stack and stack[-1].tag == "p":
+                close()
+            parent = stack[-1] if stack else None
+            if tag in ("main", "article", "h1"):
+                around_first.setdefault(tag, parent)
+            if (tag in CONTAINERS or tag in CHROME_TAGS or named) and tag not in VOID:
+                if len(stack) < MAX_DEPTH:
+                    chrome = tag in CHROME_TAGS or (tag == "header" and not main_open)
+                    element = _Element(tag, chrome, named, main_open > 0, parent)
+                    element.first, element.size, element.begin = len(blocks), size, before
+                    stack.append(element)
+                    opened[tag] += 1
+                    chrome_open += chrome
+                    main_open += tag in MAIN_TAGS
+                else:
+                    too_deep[tag] += 1
+        if tag:
+            hashes.add(match[0])
     text.append(page[at:])
+    if hidden:
+        del text[hidden[1] :]
+    hashes.add(page[at:])
     end_block()
     while stack:
-        close(len(page))
-    total = sum(len(block) for block, *_ in blocks)
-    for tag, around in around_first.items():
-        for e in around:
+        close()
+    for tag, element in around_first.items():
+        while element is not None:
             # a comment or a teaser can be an article too, but doesn't hold most of the text
-            e.named = e.named and tag != "main" and 2 * e.size < total
-    blocks = [b for b in blocks if not any(e.named for e in b[1])]
-    marked = any(inner for *_, inner in blocks)
-    return [
-        (block, [e.hashed[0] for e in around[inner:] if e.tag != "body"]) for block, around, inner in blocks if inner or not marked
+            element.named = element.named and tag != "main" and 2 * element.size < size
+            element = element.parent
+    return _content(blocks, closed)
+
+
+def _content(blocks: list[tuple[str, bool, bool]], elements: list[_Element]) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The blocks outside of named elements, and within the article if there is one, and the
+    subtrees around them."""
+    named = [0] * (len(blocks) + 1)
+    for element in elements:
+        if element.named:
+            named[element.first] += 1
+            named[element.last] -= 1
+    outside = [not depth for depth in accumulate(named[:-1])]
+    marked = any(in_main and out for (_, in_main, _), out in zip(blocks, outside, strict=True))
+    kept = [out and (in_main or not marked) for (_, in_main, _), out in zip(blocks, outside, strict=True)]
+    place = list(accumulate(kept, initial=0))
+    subtrees = [
+        (2 * e.hash, place[e.first], place[e.last])
+        for e in elements
+        if place[e.first] < place[e.last] and e.tag != "body" and (e.in_main or not marked)
     ]
+    texts = []
+    for (text, _, paragraph), keep in zip(blocks, kept, strict=True):
+        if keep and paragraph:
+            digest = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=7).digest(), "little")
+            subtrees.append((2 * digest + 1, len(texts), len(texts) + 1))
+        if keep:
+            texts.append(text)
+    return texts, subtrees
 
 
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [[{"text": t, "around": h} for t, h in parse(page or "")] for page in batch["html"]]
-        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": rows})
+        found = [parse(page or "") for page in batch["html"]]
+        subtrees = [[{"subtree": h, "first": a, "last": b} for h, a, b in subtrees] for _, subtrees in found]
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": [blocks for blocks, _ in found], "subtrees": subtrees})
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -142,21 +232,27 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html")
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))
-    parsed = pages.mapInPandas(_parsed, "page_id long, url string, blocks array<struct<text string, around array<long>>>")
-    said = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
+    subtree = "array<struct<subtree long, first int, last int>>"
+    parsed = pages.mapInPandas(_parsed, f"page_id long, url string, blocks array<string>, subtrees {subtree}")
+    said = F.xxhash64("blocks")
     parsed = parsed.withColumns({"host": host, "said": said}).withColumn("key", F.xxhash64("page_id", "url", "said"))
-    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
+    parsed = stage(parsed, "parsed_pages")
+    hashed = F.array_distinct(F.transform("subtrees", lambda s: s["subtree"]))
     # every page with text also has the subtree null, which counts the host's different texts
-    subtrees = parsed.where(F.size("blocks") > 0).select("host", "key", "said", F.explode(F.array_append(around, F.lit(None))).alias("subtree"))
+    subtrees = parsed.where(F.size("blocks") > 0).select("host", "key", "said", F.explode(F.array_append(hashed, F.lit(None))).alias("subtree"))
     # copies of one article count once, so that republishing it doesn't make it template
     counts = stage(
         subtrees.groupBy("host", "subtree").agg(F.count_distinct("said").alias("n")).where(F.col("n") >= MIN_PAGES), "subtree_counts"
     )
     in_host = counts.where("subtree is null").select("host", F.col("n").alias("texts"))
+    paragraph = F.col("subtree") % 2 != 0
     common = (F.col("n") >= MIN_SHARE * F.col("texts")) | (F.col("n") >= ENOUGH_PAGES)
+    common = F.when(paragraph, F.col("n") >= MIN_PARAGRAPH_SHARE * F.col("texts")).otherwise(common)
     template = counts.where("subtree is not null").join(in_host, "host").where(common).select("host", "subtree")
     found = subtrees.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
-    return parsed.join(found, "key", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")
+    deleted = F.filter("subtrees", lambda s: F.array_contains("template", s["subtree"]))
+    kept = F.filter("blocks", lambda b, i: ~F.exists("deleted", lambda s: (s["first"] <= i) & (i < s["last"])))
+    return (
+        parsed.join(found, "key", "left").withColumn("deleted", F.coalesce(deleted, F.array().cast(subtree)))
+        .select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
     )

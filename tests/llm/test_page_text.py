@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tagharvest.llm import html_extraction
@@ -22,7 +24,7 @@ COMMENTS = "<div id='comments'><article class='comment'><p>Me too</p></article><
     ],
 )
 def test_class_names_around_the_article_do_not_remove_it(page):
-    assert [text for text, _ in html_extraction.parse(page)] == KEPT
+    assert html_extraction.parse(page)[0] == KEPT
 
 
 def main_texts(spark, bodies):
@@ -41,3 +43,40 @@ def test_template_of_one_section_of_a_large_host(spark, monkeypatch):
     section = "<body><div>Section menu</div><div><p>Story {}</p></div></body>"
     got = main_texts(spark, [section.format(n) for n in range(10)] + [f"<body><div><p>Other {n}</p></div></body>" for n in range(90)])
     assert got[3] == "Story 3" and got[50] == "Other 40"
+
+
+@pytest.mark.parametrize(
+    ("body", "blocks"),
+    [
+        ("<p>One <svg/> two</p><p>Three</p>", ["One two", "Three"]),
+        ("<p>One <svg><path/><title>Icon</title></svg>two</p>", ["One two"]),
+        ("<p>One</p><button>Share<p>Two</p><p>Three</p>", ["One", "Two", "Three"]),
+        ("<p>One <button>Share</button> two</p>", ["One two"]),
+        ("<p>One</p><section id='related-work'><p>Two</p></section>", ["One", "Two"]),
+        ("<p id='share-prices'>One</p><p>On the <span class='menu'>menu</span></p>", ["One", "On the menu"]),
+        ("<p>One</p><div class='related-posts'>Two</div><p class='ad'>Three</p><p>Four</p>", ["One", "Four"]),
+        ("<p>One</p><div class='share_buttons'><div>Two</div></div><div role='navigation'>Three</div>", ["One"]),
+        ("<p>One</p><select><option>Two</select><p>Three", ["One", "Three"]),
+    ],
+)
+def test_only_what_is_not_the_article_goes(body, blocks):
+    assert html_extraction.parse(f"<body><article>{body}</article></body>")[0] == blocks
+    assert html_extraction.parse(f"<article>{body}")[0] == blocks
+
+
+def test_a_notice_in_a_paragraph_on_all_pages_is_template(spark):
+    page = "<body><article><p>Notice: read this</p><p>Story {}</p>{}</article></body>"
+    got = main_texts(spark, [page.format(n, "<p>Quoted by some</p>" if n < 10 else "") for n in range(30)])
+    assert got[3] == "Story 3\n\nQuoted by some" and got[20] == "Story 20"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<i>", "<div>a", "<p>a", "<button>", "<article>a", "</div>", "<div class='ad'>a"])
+def test_broken_pages_take_seconds(piece):
+    start = time.monotonic()
+    html_extraction.parse(piece * (1_000_000 // len(piece)) + "<p>End")
+    assert time.monotonic() - start < 20
+
+
+def test_deeply_nested_text_stays():
+    deep = "<div>" * 2000 + "<p>Deep</p>" + "</div>" * 2000 + "<p>End</p>"
+    assert html_extraction.parse(f"<main>{deep}</main><p>Outside</p>")[0] == ["Deep", "End"]
