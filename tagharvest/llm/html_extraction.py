@@ -236,10 +236,11 @@ def extract(pages: DataFrame) -> DataFrame:
     parsed = pages.mapInPandas(_parsed, f"page_id long, url string, blocks array<string>, subtrees {subtree}")
     said = F.xxhash64("blocks")
     parsed = parsed.withColumns({"host": host, "said": said}).withColumn("key", F.xxhash64("page_id", "url", "said"))
-    parsed = stage(parsed, "parsed_pages")
     hashed = F.array_distinct(F.transform("subtrees", lambda s: s["subtree"]))
+    # only the hashes are stored; the pages are parsed again for their text, which takes less disk
+    hashed = stage(parsed.where(F.size("blocks") > 0).select("host", "key", "said", hashed.alias("hashed")), "page_hashes")
     # every page with text also has the subtree null, which counts the host's different texts
-    subtrees = parsed.where(F.size("blocks") > 0).select("host", "key", "said", F.explode(F.array_append(hashed, F.lit(None))).alias("subtree"))
+    subtrees = hashed.select("host", "key", "said", F.explode(F.array_append("hashed", F.lit(None))).alias("subtree"))
     # copies of one article count once, so that republishing it doesn't make it template
     counts = stage(
         subtrees.groupBy("host", "subtree").agg(F.count_distinct("said").alias("n")).where(F.col("n") >= MIN_PAGES), "subtree_counts"
