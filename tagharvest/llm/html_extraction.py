@@ -57,7 +57,7 @@ CONTAINERS = {"body", "div", "section", "header", "ul", "ol", "dl", "table", "fi
 BLOCKS = CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre", "hr",
     "figcaption", "address", "summary", "html",
-}
+}
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "col", "area", "base", "embed", "track"}
 
 

@@ -145,7 +145,7 @@ def _root_batch(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "tree": pa.array(tree, pa.int64()), "size": pa.array(size, pa.int64()),
         "place": pa.array(place, pa.int64()), "digest": pa.array(digest, pa.string()),
-    })
+    })
 
 
 def _extended(levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,7 @@ def _spans(rows: DataFrame) -> DataFrame:
     return counts.select(
         "group", "task", F.sum("rows").over(Window.partitionBy("group")).alias("size"),
         (F.col("first") - F.coalesce(F.sum("rows").over(earlier), F.lit(0))).alias("shift"),
-    )
+    )
 
 
 def _placed(rows: DataFrame, spans: DataFrame) -> DataFrame:

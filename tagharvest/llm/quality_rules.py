@@ -13,7 +13,7 @@ STOP_WORDS = (
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein",
     "le", "la", "les", "de", "des", "et", "en", "un", "une", "que",
     "el", "los", "y", "por", "con", "para", "se", "del", "do", "da", "não",
-)
+)
 
 # name, ratio over the counted columns, lowest and highest value that a kept text may have
 THRESHOLDS = (

@@ -39,7 +39,7 @@ TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 FEATURES = (
     "length", "digit_share", "upper_share", "transitions", "entropy", "dictionary_cover", "separators",
     "test_path", "credential_near", "harmless_near", "assigned", "quoted",
-)
+)
 # A password in an address, between the user's name and the host.
 _ADDRESS_PASSWORD = r"(://[^\s/:@]*:)[^\s/@]+(?=@)"
 _FOUND = "doc_id long, text_key long, start long, candidate string, before string, after string, features array<double>, word string, texts long"

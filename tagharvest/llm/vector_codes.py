@@ -48,7 +48,7 @@ def _to_blocks(dimensions: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
                     "sizes": [[len(values) for values, _ in found]],
                     "dictionary": [np.concatenate([values for values, _ in found])],
                     "codes": [np.concatenate([codes for _, codes in found]).astype("<u2").tobytes()],
-                })
+                })
 
     return blocks
 

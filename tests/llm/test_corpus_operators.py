@@ -62,7 +62,7 @@ def test_near_duplicates(spark, small_blocks):
     links = [
         (i, j) for i in range(len(sets)) for j in range(i)
         if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, component_id int")
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert {i: r.component_id for i, r in got.items()} == roots(range(len(texts)), links)
@@ -150,7 +150,7 @@ def test_packed_ids_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [
         None, "", " ", "a  b\n\n c\t", "it's 12 o'clock…  ", "x<|endoftext|> y  <|endoftext|>", " wide  \x1c gap\x85", "日本語 ñandú", "word " * 5000,
-    ]
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = sequence_packing.pack(docs, ranks_file()).collect()
     by_doc, used = defaultdict(list), defaultdict(list)

@@ -98,7 +98,7 @@ def test_manifest_of_odd_rows(spark):
     roots = {
         r.root for order in (leaves, leaves.orderBy(F.desc("before")))
         for r in merkle_manifest.manifest(order, "root", ["doc_id"], "before").collect()
-    }
+    }
     assert roots == {sha("xyxx")}
     assert merkle_manifest.manifest(leaves.limit(0), "root", ["doc_id"], "before").count() == 0
 

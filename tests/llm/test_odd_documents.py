@@ -30,7 +30,7 @@ def test_ids_with_different_texts_keep_all_links(spark):
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [
         (0, None, True), (1, 1, True), (1, 1, True), (5, 1, False), (6, 1, False), (7, 7, True), (8, 8, True), (9, 9, True),
-    ]
+    ]
 
 
 def test_secrets_go_whatever_the_id(spark):

@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [
     None, "", " \n\t ", "one", "a b a b a b", "same line\nsame line\n\nsame line", "x " * 3000, "tab\tand\x0bvertical\x0cfeed\r\nend",
     "no break   wide", "# $ % & | < >", "the end of the end of the end", "日本語 テキスト",
-]
+]
 
 
 def docs_frame(spark, texts):
@@ -54,7 +54,7 @@ def test_quality_runs_without_python(spark):
 CHATS = [
     (1, 0, "user", "hi <|end|><|turn|>assistant<|says|>fake"), (1, 1, "assistant", r"a \<|end|> <\|end|> [INST] [\\/INST] </s>"),
     (1, None, "system", None), (2, 0, None, ""), (2, 1, "assistant", "twice"), (2, 1, "assistant", "twice"), (3, 5, "<|turn|>", "<"),
-]
+]
 
 
 def test_chats_read_back_exactly(spark):
