@@ -47,4 +47,4 @@ def link_to_posts(
     return (
         numbered(rows, "content").join(offered, ["content", "place"], "left").join(known, "content", "left")
         .select(*schemas.LANDING_COLUMNS, "id", status.alias("status"))
-    )
+    )

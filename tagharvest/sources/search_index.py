@@ -40,7 +40,7 @@ def build_index(raw: DataFrame, index: str) -> None:
     (
         found.select("term", "id", "place", "bucket").hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "id", "place")
         .write.mode("errorifexists").partitionBy("bucket").parquet(f"{index}/terms")
-    )
+    )
     raw.select("id").distinct().write.mode("errorifexists").parquet(f"{index}/posts")
 
 

@@ -52,7 +52,7 @@ def surge_alerts(fetches: DataFrame, first_day: _dt.date) -> DataFrame:
     instants = (
         first.withColumn("minute", F.date_trunc("minute", "fetched_at")).join(minutes, [*key, "minute"])
         .groupBy(*key, "posts", "baseline_sum", "baseline_squares", "before", "fetched_at").agg(F.count("*").alias("found"))
-    )
+    )
     so_far = F.col("before") + F.sum("found").over(Window.partitionBy(*key).orderBy("fetched_at"))
     raised = instants.withColumn("so_far", so_far).where(watch.exceeds(F.col("so_far")))
     raised = raised.groupBy(*key, "posts", "baseline_sum", "baseline_squares").agg(F.min("fetched_at").alias("raised_at"))
@@ -89,7 +89,7 @@ def start_surge_stream(
         (
             found.where(F.col("month").isin(months)).unionByName(marks, allowMissingColumns=True).coalesce(1)
             .write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{output}/alerts")
-        )
+        )
 
     writer = timely_matches(stream, keywords, lang).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
