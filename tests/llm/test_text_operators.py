@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -134,13 +135,55 @@ def test_toxicity_tolerates_inserted_characters():
     sentence = lambda: ["".join(random.choice(syllables, 3)) for _ in range(30)]
     clean = [" ".join(sentence()) for _ in range(300)]
     rude = [" ".join([*sentence(), random.choice(["idiot", "stupid"])]) for _ in range(100)]
-    model = toxicity.ToxicityModel(clean + rude, np.array([0] * 300 + [1] * 100))
+    labels = np.array([0] * 300 + [1] * 100)
+    model = toxicity.ToxicityModel(clean + rude, labels)
+    model.calibrate(model.pooled(clean + rude), labels)
     probes = [" ".join([*sentence(), word]) for word in ("idiot", "i.d.i.o.t", "idxiot", "1diot", "i d i o t")]
     assert min(model.scores(probes)) > 0.5
     assert np.mean(np.array(model.scores([" ".join(sentence()) for _ in range(50)])) < 0.5) > 0.9
     assert all(0 <= s <= 1 for s in model.scores(["", "!!!", "\t\n"]))
 
 
+def test_folded_kernel_equals_a_direct_sum_over_triples():
+    def triples(word):
+        found = Counter()
+        for i, a, b in product(range(len(word)), (1, 2, 3), (1, 2, 3)):
+            if i + a + b < len(word):
+                found[word[i], word[i + a], word[i + a + b]] += 0.5 ** (a + b - 2)
+        return found
+
+    words = ["idiot", "idxiot", "ididiot", "window", "trash"]
+    edged = [triples(f"<{w}>") for w in words]
+    size = [np.sqrt(sum(0.25 ** (a + b - 2) * max(len(w) + 2 - a - b, 0) for a, b in product((1, 2, 3), repeat=2))) for w in words]
+    direct = [[sum(n * y[t] for t, n in x.items()) / size[i] / size[j] for j, y in enumerate(edged)] for i, x in enumerate(edged)]
+    assert np.allclose(toxicity.project(words, toxicity.triple_table(words)), direct, atol=1e-5)
+
+
+def test_toxicity_learns_from_labelled_texts_of_any_number(spark):
+    # Made-up texts: one toxic text in many near copies must not teach its harmless words.
+    random = np.random.default_rng(5)
+    syllables = ["ba", "ne", "ti", "lor", "mus", "ka", "ve", "don", "ri", "sel"]
+    sentence = lambda: " ".join("".join(random.choice(syllables, 3)) for _ in range(12)) + "."
+    text = lambda *more: " ".join([sentence(), sentence(), *more, sentence()])
+    rude = [text(f"you {random.choice(['idiot', 'stupid'])} there.") for _ in range(60)]
+    copied = text("quixotic zephyr grumbled.", "you idiot there.")
+    rows = [(n, t, 1) for n, t in enumerate(rude + [f"{copied} {n}" for n in range(60)])]
+    for clean in (900, 1100):
+        marked = rows + [(1000 + n, text(), 0) for n in range(clean)] + [(9000, None, 1), (9001, "idiot", None), (None, "x", 0)]
+        frame = spark.createDataFrame(marked, "doc_id long, text string, toxic int")
+        model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+        probes = [text("you idiot there."), text("so stup1d of him."), text("quixotic zephyr grumbled."), text(), ""]
+        probes = spark.createDataFrame(list(enumerate([*probes, None])), "doc_id long, text string")
+        assert [r.score >= 0.5 for r in toxicity.score(probes, model).orderBy("doc_id").collect()] == [True, True, False, False, False, False]
+
+
+def test_toxicity_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    for toxic, expected in ((1, 1.0), (0, 0.0), (None, 0.0)):
+        model = toxicity.train(docs, spark.createDataFrame([(1, toxic)], "doc_id long, toxic int"))
+        assert [r.score for r in toxicity.score(docs, model).collect()] == [expected] * 2
+
+
 def test_secrets_are_found_and_replaced(spark):
     # Made-up credentials: hashes of row numbers.
     key = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
