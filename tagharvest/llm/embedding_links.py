@@ -2,14 +2,16 @@
 
 A vector lies at the far end of a few of many random directions.  Two near-equal vectors share
 such ends, two unrelated ones hardly ever do, so only vectors at the same end of a direction
-are compared.  There, further projections are counted on which the two lie within a window of
-each other; pairs with enough collisions are verified by their exact cosine.
+meet.  There, the vectors are sorted along further projections.  Every vector collects a
+collision from each one in the window around it, and pairs with enough collisions are verified
+by their exact cosine.  Equal vectors go through this once, with their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from functools import lru_cache
+from math import comb, erf, sqrt
 
 import numpy as np
 import pandas as pd
@@ -23,9 +25,11 @@ MIN_COSINE = 0.95
 # Directions at whose ends a vector is filed.  Vectors at the least cosine share none of their
 # 8 ends less often than once in 10,000 pairs.
 ENDS = 8
-PROJECTIONS = 24
-# The distance between two projections is normal with a deviation of sqrt(2 - 2 * cosine).
-WINDOW = 2 * np.sqrt(2 - 2 * MIN_COSINE)
+PROJECTIONS = 32
+# The distance between two projections is normal with a deviation of sqrt(2 - 2 * cosine); a
+# window reaches this many deviations to either side.
+REACH = 1.0
+WINDOW = REACH * sqrt(2 - 2 * MIN_COSINE)
 MISS_RATE = 1e-4
 BLOCK_ROWS = 2048
 SEED = 7
@@ -33,7 +37,7 @@ SEED = 7
 
 def least_collisions() -> int:
     """The highest count that pairs at the least cosine miss at most at ``MISS_RATE``."""
-    near = 0.9545  # a normal value within two deviations
+    near = erf(REACH / sqrt(2))
     missed, count = 0.0, 0
     while True:
         missed += comb(PROJECTIONS, count) * near**count * (1 - near) ** (PROJECTIONS - count)
@@ -42,6 +46,7 @@ def least_collisions() -> int:
         count += 1
 
 
+@lru_cache(maxsize=8)
 def directions(size: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, size]).normal(size=(size, count)).astype(np.float32)
 
@@ -77,19 +82,28 @@ def _filed(count: int):
     return file
 
 
+def window_collisions(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """On how many projections (columns) each member lies in the window around each query."""
+    counts = np.zeros((len(queries), len(members)), np.uint8)
+    for line in range(queries.shape[1]):
+        order = np.argsort(members[:, line])
+        along = members[order, line]
+        begin = np.searchsorted(along, queries[:, line] - WINDOW, side="left")
+        end = np.searchsorted(along, queries[:, line] + WINDOW, side="right")
+        for query in np.flatnonzero(begin < end):
+            counts[query, order[begin[query] : end[query]]] += 1
+    return counts
+
+
 def _linked(left: pd.DataFrame, right: pd.DataFrame, size: int, end: int) -> np.ndarray:
     """Which rows of two blocks at one end are linked and share no lower end."""
     a, b = _unit(left["raw"], size), _unit(right["raw"], size)
     lines = directions(size, PROJECTIONS, SEED + 1)
-    pa, pb = (a @ lines).astype(np.float32), (b @ lines).astype(np.float32)
     ea, eb = np.stack(left["ends"].to_numpy()), np.stack(right["ends"].to_numpy())
     linked = np.zeros((len(a), len(b)), bool)
-    least = least_collisions()
+    enough = window_collisions(a @ lines, b @ lines) >= least_collisions()
     for k in range(0, len(a), 256):
-        collisions = np.zeros((len(a[k : k + 256]), len(b)), np.uint8)
-        for line in range(PROJECTIONS):
-            collisions += np.abs(pa[k : k + 256, line, None] - pb[None, :, line]) <= WINDOW
-        counted = collisions >= least
+        counted = enough[k : k + 256]
         rows = np.flatnonzero(counted.any(axis=1))
         counted[rows] &= a[k + rows] @ b.T >= MIN_COSINE
         i, j = np.nonzero(counted)
@@ -103,7 +117,7 @@ def _linked(left: pd.DataFrame, right: pd.DataFrame, size: int, end: int) -> np.
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of each vector within a block, and the smallest id they lead to there."""
+    """Links of each distinct vector within a block, and the smallest id they lead to there."""
     for rows in key_runs(batches, ["size", "end", "low", "high"]):
         size, end, low, high = (int(rows[c].iat[0]) for c in ("size", "end", "low", "high"))
         left, right = rows[rows["block"] == low], rows[rows["block"] == high]
@@ -123,10 +137,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if (new_x == root_x).all() and (new_y == root_y).all():
                 break
             root_x, root_y = new_x, new_y
-        sides = [(x, linked.sum(axis=1), root_x)] + [(y, linked.sum(axis=0), root_y)] * (low != high)
-        for ids, links, roots in sides:
+        sides = [(left, linked @ right["copies"].to_numpy(np.float64), root_x)]
+        if low != high:
+            sides.append((right, left["copies"].to_numpy(np.float64) @ linked, root_y))
+        for side, links, roots in sides:
             some = links > 0
-            yield pd.DataFrame({"vec_id": ids[some], "n_links": links[some], "root": roots[some]})
+            yield pd.DataFrame(
+                {"same": side["same"].to_numpy()[some], "vec_id": side["vec_id"].to_numpy()[some],
+                 "n_links": links[some].astype(np.int64), "root": roots[some]}
+            )
 
 
 def embedding_groups(vectors: DataFrame) -> DataFrame:
@@ -145,22 +164,34 @@ def embedding_groups(vectors: DataFrame) -> DataFrame:
     # as many directions as keep the vectors at one end near the square root of all
     count = 1 << max(4, int(np.ceil(np.log2(max(1, usable.count()) ** 0.5))))
     filed = stage(usable.mapInPandas(_filed(count), "vec_id long, size long, ends array<long>, raw binary"), "filed_vectors")
-    at_end = filed.withColumn("end", F.explode("ends"))
+    filed = filed.withColumn("same", F.sha2("raw", 256))
+    distinct = stage(
+        filed.groupBy("same", "size", "ends", "raw").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct_vectors"
+    )
+    at_end = distinct.withColumn("end", F.explode("ends"))
     blocks = at_end.groupBy("size", "end").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     pairs = (
         at_end.join(blocks, ["size", "end"])
-        .withColumn("block", F.pmod(F.xxhash64("vec_id", "raw"), F.col("blocks")))
+        .withColumn("block", F.pmod(F.xxhash64("same"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("size", "end", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "vec_id", "ends", "raw")
+                "block", "same", "vec_id", "copies", "ends", "raw")
     )
     keys = ["size", "end", "low", "high"]
     found = stage(
-        pairs.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_compare, "vec_id long, n_links long, root long"),
+        pairs.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_compare, "same string, vec_id long, n_links long, root long"),
         "vector_links",
     )
-    totals = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    others = found.groupBy("same").agg(F.sum("n_links").alias("others"))
+    counted = distinct.select("same", F.col("vec_id").alias("first"), "copies").join(others, "same", "left")
+    rows = stage(
+        filed.select("vec_id", "same").join(counted, "same")
+        .select("vec_id", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")),
+        "counted_vectors",
+    )
+    totals = rows.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    links = found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")).union(rows.where("vec_id <> first").select("vec_id", "first"))
+    groups = connected_components(links)
     return (
         vectors.select("vec_id").join(totals, "vec_id", "left")
         .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")

@@ -95,6 +95,32 @@ def test_embedding_links(spark, small_blocks):
     assert [got[i].n_links for i in range(len(vectors))] == [*linked.sum(axis=1), *[0] * (len(vectors) - good)]
 
 
+def test_equal_vectors_are_linked_without_comparing_them(spark):
+    # Twenty thousand equal vectors, one neighbour, one stranger and an id with two vectors.
+    rows = [(n, [1.0, 2.0, 3.0]) for n in range(10, 20_010)] + [(5, [1.1, 2.0, 3.0]), (6, [-3.0, 1.0, 0.0]), (7, [0.0, 0.0, 1.0]), (7, [0.0, 1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_links.embedding_groups(table).collect()}
+    assert all((got[n].n_links, got[n].component_id) == (20_000, 5) for n in [5, *range(10, 20_010)])
+    assert all((got[n].n_links, got[n].component_id) == (0, n) for n in (6, 7))
+
+
+def test_window_collisions_find_pairs_at_the_least_cosine():
+    random = np.random.default_rng(9)
+    for size in (16, 128):
+        a = random.normal(size=(2000, size))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        across = random.normal(size=a.shape)
+        across -= (across * a).sum(axis=1, keepdims=True) * a
+        across /= np.linalg.norm(across, axis=1, keepdims=True)
+        b = embedding_links.MIN_COSINE * a + np.sqrt(1 - embedding_links.MIN_COSINE**2) * across
+        lines = embedding_links.directions(size, embedding_links.PROJECTIONS, 1)
+        counts = embedding_links.window_collisions(a @ lines, b @ lines)
+        brute = sum(np.abs((a @ lines)[:, None, k] - (b @ lines)[None, :, k]) <= embedding_links.WINDOW for k in range(lines.shape[1]))
+        assert (counts == brute).all()
+        enough = counts >= embedding_links.least_collisions()
+        assert enough.diagonal().mean() >= 0.995 and enough.mean() < 0.1
+
+
 def test_apportionment_deals_by_highest_quotients(spark):
     random = np.random.default_rng(6)
     votes = [*random.integers(1, 1000, 9).tolist(), 0, 50_000]
