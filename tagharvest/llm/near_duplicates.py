@@ -5,7 +5,9 @@
 3. Representatives sharing a signature band are compared with the band bucket's smallest
    member first.  Its confirmed links already join most of a large group.
 4. Only members of a bucket that are still in different components are then compared with
-   each other, in bounded blocks, first by a closer estimate and then by full set.
+   each other, in bounded blocks: a closer estimate finds the members that have a similar one,
+   and their full sets are compared within the block, which returns only links that join
+   components.  So neither step returns more rows than it reads, however large a group is.
 5. Components of the confirmed links decide which document of each group stays.
 """
 
@@ -31,7 +33,11 @@ BAND_ROWS = 5
 # pairs under 75 %: the deviation is below 2 %, and the margin covers sets of a few shingles.
 BINS = 1024
 MIN_ESTIMATE = 0.66
+# Most rows of a block, and about the most shingles of all its rows.
 BLOCK_ROWS = 2048
+BLOCK_SHINGLES = 2**22
+BLOCK_KEY = ["bucket", "low", "high"]
+MEMBER_COLUMNS = [*BLOCK_KEY, "block", "band", "component", "doc_id", "buckets"]
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -125,26 +131,70 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return result
 
 
-def _block_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of a bucket block in different components that look similar enough.
+def _to_compare(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of a bucket block are to be compared with which, as a selection of rows and
+    their part of the symmetric matrix.
 
-    A pair that already met in an earlier band is left to that band's bucket.
+    Rows are compared across components, and only in the first band where they meet.  Each such
+    pair has a row outside the largest component, so only those rows are selected.
     """
-    for rows in key_runs(batches, ["bucket", "low", "high"]):
-        sides = [rows[rows["block"] == rows[side].iat[0]] for side in ("low", "high")]
-        if not len(sides[0]) or not len(sides[1]):
+    block, component = rows["block"].to_numpy(), rows["component"].to_numpy()
+    names, sizes = np.unique(component, return_counts=True)
+    chosen = np.flatnonzero(component != names[sizes.argmax()])
+    wanted = component[chosen, None] != component
+    if rows["low"].iat[0] != rows["high"].iat[0]:
+        wanted &= block[chosen, None] != block
+    for bucket in np.stack(rows["buckets"].to_numpy())[:, : rows["band"].iat[0]].T:
+        wanted &= bucket[chosen, None] != bucket
+    used = wanted.any(axis=1)
+    return chosen[used], wanted[used]
+
+
+def _similar_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The members of each bucket block that look similar enough to one of another component."""
+    for rows in key_runs(batches, BLOCK_KEY):
+        chosen, wanted = _to_compare(rows)
+        if len(chosen):
+            bins = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(-1, BINS)
+            wanted &= estimated_similarity(bins[chosen], bins) >= MIN_ESTIMATE
+            found = wanted.any(axis=0)
+            found[chosen] |= wanted.any(axis=1)
+            yield rows.loc[found, MEMBER_COLUMNS]
+
+
+def _joining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links, confirmed on the full sets, that join the components of each bucket block.
+
+    Rows that earlier links of the block have joined are not compared again, so a block gives
+    fewer links than it has rows.
+    """
+    for rows in key_runs(batches, BLOCK_KEY):
+        chosen, wanted = _to_compare(rows)
+        if not len(chosen):
             continue
-        component = [side["component"].to_numpy() for side in sides]
-        wanted = component[0][:, None] != component[1][None, :]
-        if rows["low"].iat[0] == rows["high"].iat[0]:
-            wanted = np.triu(wanted, 1)
-        bins = [np.frombuffer(b"".join(side["bins"]), np.uint8).reshape(-1, BINS) for side in sides]
-        i, j = np.nonzero(wanted & (estimated_similarity(*bins) >= MIN_ESTIMATE))
-        if len(i):
-            earlier = [np.stack(side["buckets"].to_numpy())[:, : rows["band"].iat[0]] for side in sides]
-            first = ~(earlier[0][i] == earlier[1][j]).any(axis=1)
-            ids = [side["doc_id"].to_numpy() for side in sides]
-            yield pd.DataFrame({"a": ids[0][i[first]], "b": ids[1][j[first]]})
+        ids, sets = rows["doc_id"].to_numpy(), rows["shingles"].to_list()
+        sizes = np.array([len(s) for s in sets])
+        begins = np.cumsum(sizes) - sizes
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        component = rows["component"].to_numpy().copy()
+        links = []
+        for i, others in zip(chosen, wanted, strict=True):
+            others = others & (component != component[i])
+            if not others.any():
+                continue
+            own = np.zeros(len(distinct), bool)
+            own[codes[begins[i] : begins[i] + sizes[i]]] = True
+            common = np.add.reduceat(own[codes], begins, dtype=np.int64)
+            near = np.flatnonzero(others & (100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common)))
+            joined, first = np.unique(component[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+            component[np.isin(component, joined)] = component[i]
+        if links:
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
 
 
 def _sizes_fit(a: str, b: str) -> str:
@@ -196,7 +246,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = in_buckets.select("doc_id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
     buckets = (
         bands.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
+        .agg(
+            F.count("*").alias("members"),
+            F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
+            F.min(F.struct("doc_id", "n_shingles")).alias("hub"),
+        )
         .where("members > 1")
     )
     members = stage(bands.join(buckets, "bucket"), "band_members")
@@ -215,24 +269,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hub_links = stage(_confirmed(to_hub, sets), "hub_links")
 
     placed = members.join(connected_components(hub_links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "band", "members", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "bucket", "band", "blocks", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     blocked = (
         placed.join(open_buckets, "bucket", "left_semi")
         .join(in_buckets.select("doc_id", "buckets"), "doc_id")
         .join(sets.select("doc_id", "bins"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "block", "band", "component", "doc_id", "buckets", "bins")
     )
-    rest = (
-        blocked.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-        .mapInPandas(_block_pairs, "a long, b long")
-    )
-    links = hub_links.union(_confirmed(rest, sets))
+    similar = _by_block(blocked).mapInPandas(_similar_members, blocked.select(MEMBER_COLUMNS).schema)
+    rest = _by_block(similar.join(sets.select("doc_id", "shingles"), "doc_id")).mapInPandas(_joining_links, "a long, b long")
+    links = hub_links.union(rest)
     groups = connected_components(links).withColumnRenamed("node", "class_id")
     named = classes.select("set_hash", F.col("doc_id").alias("class_id")).join(groups, "class_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id", "doc_id"))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tagharvest.llm import components, embedding_links, near_duplicates, sequence_packing, source_mixing
@@ -69,6 +70,25 @@ def test_near_duplicates(spark, small_blocks):
     assert all(got[i].n_shingles == len(s) and got[i].kept == (got[i].component_id == i) for i, s in enumerate(sets))
 
 
+def test_a_large_group_gives_fewer_links_than_rows():
+    # 300 sets that all resemble each other, none linked yet, and 20 that resemble nothing
+    random = np.random.default_rng(3)
+    shared = random.integers(-(2**62), 2**62, 400)
+    sets = [np.append(shared, random.integers(-(2**62), 2**62, 20)) for _ in range(300)]
+    sets += [random.integers(-(2**62), 2**62, 420) for _ in range(20)]
+    sets = [np.sort(s.view(np.uint64)) for s in sets]
+    ids = np.arange(len(sets))
+    rows = pd.DataFrame({"bucket": 1, "low": 0, "high": 0, "block": 0, "band": 0, "component": ids, "doc_id": ids})
+    rows["buckets"] = [np.ones(near_duplicates.BANDS, np.int64)] * len(sets)
+    rows["bins"] = [near_duplicates.bin_minima(s).tobytes() for s in sets]
+    similar = pd.concat(near_duplicates._similar_members([rows]))
+    assert similar["doc_id"].tolist() == list(range(300))
+    similar["shingles"] = [sets[i].view(np.int64) for i in similar["doc_id"]]
+    links = pd.concat(near_duplicates._joining_links([similar]))
+    assert len(links) == 299
+    assert set(roots(range(300), links.itertuples(index=False)).values()) == {0}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, None), (1, "a b"), (1, "a b"), (2, "a b")], "doc_id long, text string")
     got = near_duplicates.near_duplicates(docs).collect()
