@@ -11,6 +11,7 @@ import pytest
 from tagharvest import schemas
 from tagharvest.functions import expressions as E
 from tagharvest.jobs import archive_search, search
+from tagharvest.operators import linking
 from tagharvest.operators.linking import link_to_posts
 from tagharvest.operators.numbering import numbered
 from tagharvest.operators.search import filter_hashtag
@@ -140,6 +141,19 @@ def test_links(spark):
     )
 
 
+def test_links_are_numbered_without_the_landed_columns(spark, monkeypatch):
+    sorted_columns = []
+
+    def recorded(rows, *keys):
+        sorted_columns.append(set(rows.columns))
+        return numbered(rows, *keys)
+
+    monkeypatch.setattr(linking, "numbered", recorded)
+    raw = posts(spark, ["#gripe a", "#gripe a"])
+    assert link_to_posts(landing_rows(raw), raw).where("status = 'linked'").count() == 2
+    assert sorted_columns and not any(columns & set(schemas.LANDING_COLUMNS) for columns in sorted_columns)
+
+
 def test_numbers_within_groups(spark):
     rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, null, id % 2) AS part").repartition(9)
     got = [(r.part, r.place, r.size) for r in numbered(rows, "part", ["id"]).orderBy("id").collect()]
