@@ -33,7 +33,8 @@ def _lower(handle: Column) -> Column:
 def influence(links: DataFrame, accounts: DataFrame) -> DataFrame:
     """``handle, influence`` of all ``accounts(handle)`` from ``links(source, target, weight)``.
 
-    Links lead from one account to another, each pair once; influence sums to 1.
+    Links lead from one account to another, each pair once; influence sums to 1.  The steps join
+    by shuffles only: a broadcast would take the accounts of every step through the driver.
     """
     total = F.sum("weight").over(Window.partitionBy("source"))
     shares = staged(links.select("source", "target", (DAMPING * F.col("weight") / total).alias("share")), "influence-shares")
@@ -43,7 +44,7 @@ def influence(links: DataFrame, accounts: DataFrame) -> DataFrame:
     while left > TOLERANCE * count * (1 - DAMPING):
         steps, last = [], added
         for step in range(STEPS):
-            passed = last.join(shares, last.handle == shares.source).groupBy(F.col("target").alias("handle"))
+            passed = last.hint("shuffle_hash").join(shares, last.handle == shares.source).groupBy(F.col("target").alias("handle"))
             last = passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
             steps.append(last.withColumn("step", F.lit(step)))
         stored = staged(reduce(DataFrame.union, steps), "influence")
@@ -65,5 +66,5 @@ def account_influence(raw: DataFrame, keywords: Iterable[str] = config.HEALTH_KE
     links = staged(links, "mention-links")
     accounts = posts.select("author").union(links.select("target")).distinct().toDF("handle")
     mentioned = links.groupBy(F.col("target").alias("handle")).agg(F.count("*").alias("mentioned_by"))
-    found = influence(links, accounts).join(mentioned, "handle", "left")
+    found = influence(links, accounts).join(mentioned.hint("shuffle_hash"), "handle", "left")
     return found.select("handle", "influence", F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"))

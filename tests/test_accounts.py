@@ -75,6 +75,19 @@ def test_influence_in_a_circle(spark):
     assert influence.influence(links.limit(0), handles.limit(0)).count() == 0
 
 
+def test_influence_is_not_broadcast(spark, small_dir, monkeypatch):
+    plans, staged = [], influence.staged
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    monkeypatch.setattr(influence, "staged", recorded)
+    plans.append(accounts.account_influence(spark, small_dir)._jdf.queryExecution().executedPlan().toString())
+    assert any("ShuffledHashJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_bursts_at_the_gap_and_across_hours(spark):
     start = _dt.datetime(2024, 1, 1, 22, 50, tzinfo=_dt.timezone.utc)
     # minutes after the start, made up: one chain over three hours and midnight, then a second too late
